@@ -14,11 +14,15 @@ made total):
 The result is a struct column with ``id``, ``timestamp``, ``temperature`` and
 ``reason`` (null when the line is accepted, else ``missing_field``,
 ``bad_timestamp`` or ``bad_temperature`` - the first failure in that order).
+
+``parsed_columns`` evaluates that struct once per row inside a generator, so a
+later filter on ``reason`` cannot be pushed below it and re-run the regular
+expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters stripped from field ends: U+0000 through U+0020.
@@ -57,3 +61,12 @@ def parse_reading_fields(line: Column) -> Column:
         F.when(accepted, finite_temp).alias("temperature"),
         reason.alias("reason"),
     )
+
+
+def parsed_columns(df: DataFrame, line: Column, *keep: Column) -> DataFrame:
+    """``keep`` columns plus ``id, timestamp, temperature, reason`` parsed from ``line``.
+
+    The parse runs once per row: its struct is produced by ``inline`` over a
+    one-element array, and filters on its fields stay above that generator.
+    """
+    return df.select(*keep, F.inline(F.array(parse_reading_fields(line))))

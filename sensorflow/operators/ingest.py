@@ -17,23 +17,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.functions.parsing import parse_reading_fields
+from sensorflow.functions.parsing import parsed_columns
 
 READING_COLUMNS = ["seq", "id", "timestamp", "temperature", "arrival_ms"]
 
 
 def parsed_feed(lines: DataFrame) -> DataFrame:
     """Parse every feed row (copies included): reading columns plus ``reason`` and ``line``."""
-    p = parse_reading_fields(F.col("line"))
-    return lines.select(
+    parsed = parsed_columns(
+        lines, F.col("line"),
         F.col("line_id").alias("seq"),
-        p["id"].alias("id"),
-        p["timestamp"].alias("timestamp"),
-        p["temperature"].alias("temperature"),
         F.unix_millis(F.col("arrived_at")).alias("arrival_ms"),
-        p["reason"].alias("reason"),
-        F.col("line"),
-    )
+        F.col("line"))
+    return parsed.select("seq", "id", "timestamp", "temperature", "arrival_ms", "reason", "line")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -97,17 +93,14 @@ def topic_value_text(value: Column) -> Column:
 
 def parsed_topic(records: DataFrame) -> DataFrame:
     """Parse every topic record's value; null values are rejected as ``null_value``."""
-    text = topic_value_text(F.col("value"))
-    p = parse_reading_fields(text)
-    reason = F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(p["reason"])
-    return records.select(
-        "partition", "offset",
-        p["id"].alias("id"), p["timestamp"].alias("timestamp"),
-        p["temperature"].alias("temperature"),
-        F.unix_millis(F.col("timestamp")).alias("record_ms"),
-        text.alias("value_text"),
-        reason.alias("reason"),
-    )
+    decoded = records.select(
+        "partition", "offset", F.unix_millis(F.col("timestamp")).alias("record_ms"),
+        topic_value_text(F.col("value")).alias("value_text"))
+    parsed = parsed_columns(decoded, F.col("value_text"), "partition", "offset",
+                            "record_ms", "value_text")
+    reason = F.when(F.col("value_text").isNull(), F.lit("null_value")).otherwise(F.col("reason"))
+    return parsed.select("partition", "offset", "id", "timestamp", "temperature",
+                         "record_ms", "value_text", reason.alias("reason"))
 
 
 def topic_readings(records: DataFrame) -> DataFrame:

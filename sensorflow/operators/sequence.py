@@ -31,6 +31,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.session import checkpoint_root
+
 BUCKET = "__bucket"
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 # A bucket table this small (one row per bucket) is always safe to broadcast.
@@ -70,6 +72,19 @@ def plan_layout(df: DataFrame, seq: str = "seq", rows_per_bucket: int = DEFAULT_
     return SeqLayout(int(lo), int(width), int(buckets))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one shuffled frame feeds several branches of a plan (a segment
+    summary and the segment rows): each branch prunes columns differently, so
+    Spark would otherwise recompute the scan and the exchange per branch.  The
+    reliable checkpoint also cuts lineage, so a lost executor costs a re-read,
+    not a recomputation from the raw input.  The frame's partitioning is kept.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def segment(rows: DataFrame, layout: SeqLayout, key: str | list[str], seq: str = "seq",
             dedupe: bool = True) -> DataFrame:
     """Add ``__bucket`` and shuffle once on ``(key, bucket)``; drop repeated ``seq``."""
@@ -83,23 +98,28 @@ def segment(rows: DataFrame, layout: SeqLayout, key: str | list[str], seq: str =
 def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
                    order: tuple[str, ...] = ("seq",), seq: str = "seq",
                    value: str | None = "temperature", time: str | None = "timestamp",
-                   initial_prev: float | None = 0.0, dedupe: bool = True) -> DataFrame:
+                   initial_prev: float | None = 0.0, dedupe: bool = True,
+                   keep_bucket: bool = False) -> DataFrame:
     """Add per-key arrival-order columns to ``rows``.
 
     Adds ``n`` (1-based position within the key), and when ``value`` is given
     ``run_sum`` (sum of values up to and including the row) and ``prev_value``
     (the key's previous value, ``initial_prev`` for its first row), and when
     ``time`` is given ``first_time`` (``time`` of the key's first row).
-    Columns that a caller does not use are pruned by the optimizer.
+    Columns that a caller does not use are pruned by the optimizer.  With
+    ``keep_bucket`` the ``__bucket`` column is kept, and the result stays
+    partitioned by ``(key, __bucket)`` for further per-segment work.
     """
-    seg = segment(rows, layout, key, seq, dedupe)
+    seg = materialize(segment(rows, layout, key, seq, dedupe))
     sort_cols = [F.col(c) for c in order]
+    # A single order column keeps min_by/max_by on the hash-aggregate path.
+    order_key = sort_cols[0] if len(sort_cols) == 1 else F.struct(*sort_cols)
     aggs = [F.count(F.lit(1)).alias("__cnt")]
     if value:
         aggs += [F.sum(value).alias("__sum"),
-                 F.max_by(F.col(value), F.struct(*sort_cols)).alias("__last_value")]
+                 F.max_by(F.col(value), order_key).alias("__last_value")]
     if time:
-        aggs += [F.min_by(F.col(time), F.struct(*sort_cols)).alias("__first_time")]
+        aggs += [F.min_by(F.col(time), order_key).alias("__first_time")]
     summary = seg.groupBy(key, BUCKET).agg(*aggs)
     over_buckets = Window.partitionBy(key).orderBy(BUCKET)
     before = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
@@ -116,7 +136,7 @@ def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
     in_segment = Window.partitionBy(key, BUCKET).orderBy(*sort_cols)
     running = in_segment.rowsBetween(Window.unboundedPreceding, 0)
     joined = seg.join(offsets, [key, BUCKET])
-    out = [*rows.columns,
+    out = [*rows.columns, *([BUCKET] if keep_bucket else []),
            (F.col("__cnt_before") + F.row_number().over(in_segment)).cast("bigint").alias("n")]
     if value:
         prev = F.coalesce(F.lag(value).over(in_segment), F.col("__prev_last"))
@@ -143,6 +163,7 @@ def global_running_max(rows: DataFrame, layout: SeqLayout, candidate: Column,
     x = x.repartition(BUCKET)
     if dedupe:
         x = x.dropDuplicates([BUCKET, seq])
+    x = materialize(x)
     per_bucket = x.groupBy(BUCKET).agg(F.max(cand).alias("__bmax"))
     ordered = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(BUCKET, F.max("__bmax").over(ordered).alias("__before"))

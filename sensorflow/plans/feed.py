@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.operators import exports, ingest, rolling, routing, watermarks, windows
+from sensorflow.operators import alerts, exports, ingest, rolling, routing, watermarks, windows
 from sensorflow.operators.sequence import SeqLayout, plan_layout
 from sensorflow.sources import read_table
 
@@ -174,3 +174,26 @@ def late_row_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
     return watermarks.late_readings(_marked(spark, folder, watermarks.bounded_candidate(1000)))
+
+
+def rising_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.rising_alerts(parsed_readings(spark, folder), feed_layout(spark, folder))
+
+
+def alert_deadlines(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.alert_deadlines(parsed_readings(spark, folder), feed_layout(spark, folder))
+
+
+def sensor_monitoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Main readings, freezing warnings and rising alerts as labelled channels of one result."""
+    rows = parsed_readings(spark, folder)
+    monitor = routing.freezing_monitor(rows.dropDuplicates(["seq"]))
+    monitor = monitor.select("channel", "seq", "id", "temperature",
+                             F.lit(None).cast("bigint").alias("alert_ms"), "message")
+    monitor = monitor.withColumn("id", F.when(F.col("channel") == routing.SIDE, F.lit(None))
+                                 .otherwise(F.col("id")))
+    found = alerts.rising_alerts(rows, feed_layout(spark, folder))
+    alert_rows = found.select(F.lit("alert").alias("channel"), F.lit(None).cast("bigint").alias("seq"),
+                              "id", F.lit(None).cast("double").alias("temperature"),
+                              "alert_ms", "message")
+    return monitor.unionByName(alert_rows)

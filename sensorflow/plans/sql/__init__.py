@@ -33,6 +33,9 @@ def reference_sql(name: str) -> str:
         return body
     body = _USES.sub("", body).strip()
     shared = f"readings AS (\n{_read('readings').strip()}\n)"
-    if body[:4].upper() == "WITH":
+    head = body[:14].upper()
+    if head.startswith("WITH RECURSIVE"):
+        return f"WITH RECURSIVE {shared},\n{body[14:].lstrip()}"
+    if head.startswith("WITH"):
         return f"WITH {shared},\n{body[4:].lstrip()}"
     return f"WITH {shared}\n{body}"
