@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.operators import words
+from sensorflow.operators.sequence import keyed_sequence, plan_layout
 from sensorflow.sources import read_table
 
 
@@ -25,3 +27,22 @@ def word_count_input_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     return words.tokenize(text_lines(spark, folder))
+
+
+def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch form of the streaming running count: count so far per non-empty word occurrence.
+
+    Occurrences are ordered by ``(line_id, position)``; a word holding a large
+    share of all tokens is spread over ``(word, line_id bucket)`` segments.
+    """
+    lines = text_lines(spark, folder)
+    toks = words.tokenize(lines).filter(F.col("word") != "")
+    layout = plan_layout(lines.select("line_id"), seq="line_id")
+    seq = keyed_sequence(toks, layout, key="word", order=("line_id", "position"), seq="line_id",
+                         value=None, time=None, dedupe=False)
+    return seq.select("line_id", "position", "word", F.col("n").alias("count"))
+
+
+def word_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per non-empty word (the final state of the streaming totals table)."""
+    return words.word_count(text_lines(spark, folder), drop_empty=True)
