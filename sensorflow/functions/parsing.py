@@ -11,13 +11,12 @@ made total):
   fits in 64 bits; field 3 must be a finite decimal number, exponent allowed;
 * fields after the third are ignored.
 
-The result is a struct column with ``id``, ``timestamp``, ``temperature`` and
+The result is the columns ``id``, ``timestamp``, ``temperature`` and
 ``reason`` (null when the line is accepted, else ``missing_field``,
 ``bad_timestamp`` or ``bad_temperature`` - the first failure in that order).
 
-``parsed_columns`` evaluates that struct once per row inside a generator, so a
-later filter on ``reason`` cannot be pushed below it and re-run the regular
-expressions.
+Parsing is the CPU-heavy step of every feed job, so it is one projection of
+built-in expressions, evaluated once per row.
 """
 
 from __future__ import annotations
@@ -41,32 +40,42 @@ def strip_control(col: Column) -> Column:
     return F.btrim(col, F.lit(CONTROL_AND_SPACE))
 
 
-def parse_reading_fields(line: Column) -> Column:
-    """Parse a raw reading line into ``struct(id, timestamp, temperature, reason)``."""
+def parse_reading_fields(line: Column) -> dict[str, Column]:
+    """Column expressions ``id, timestamp, temperature, reason`` for a raw line.
+
+    ``id``, ``timestamp`` and ``temperature`` are null when the line is rejected.
+    Select them in one projection: the shared pieces (the split, the stripped
+    fields, the casts) are then evaluated once per row by common-subexpression
+    elimination.
+    """
     fields = F.split(line, ",", -1)
-    # Trailing zero-length fields do not count: drop trailing commas first.
-    n_fields = F.size(F.split(F.regexp_replace(line, r",+\z", ""), ",", -1))
+    # Trailing zero-length fields do not count: with trailing commas removed,
+    # there are at least three fields exactly when two commas remain.
+    kept = F.rtrim(line, F.lit(","))
+    commas = F.length(kept) - F.length(F.replace(kept, F.lit(","), F.lit("")))
     raw_ts = strip_control(F.get(fields, 1))
     raw_temp = strip_control(F.get(fields, 2))
     ts = F.when(raw_ts.rlike(INTEGER_PATTERN), raw_ts.try_cast("bigint"))
     temp = F.when(raw_temp.rlike(DECIMAL_PATTERN), raw_temp.try_cast("double"))
     finite_temp = F.when(F.abs(temp) < F.lit(float("inf")), temp)
-    reason = (F.when(line.isNull() | (n_fields < 3), F.lit(MISSING_FIELD))
+    reason = (F.when(line.isNull() | (commas < 2), F.lit(MISSING_FIELD))
               .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
               .when(finite_temp.isNull(), F.lit(BAD_TEMPERATURE)))
     accepted = reason.isNull()
-    return F.struct(
-        F.when(accepted, strip_control(F.get(fields, 0))).alias("id"),
-        F.when(accepted, ts).alias("timestamp"),
-        F.when(accepted, finite_temp).alias("temperature"),
-        reason.alias("reason"),
-    )
+    return {
+        "id": F.when(accepted, strip_control(F.get(fields, 0))),
+        "timestamp": F.when(accepted, ts),
+        "temperature": F.when(accepted, finite_temp),
+        "reason": reason,
+    }
 
 
 def parsed_columns(df: DataFrame, line: Column, *keep: Column) -> DataFrame:
     """``keep`` columns plus ``id, timestamp, temperature, reason`` parsed from ``line``.
 
-    The parse runs once per row: its struct is produced by ``inline`` over a
-    one-element array, and filters on its fields stay above that generator.
+    Filter on ``reason`` *after* an aggregate (such as the de-duplication)
+    where possible: a filter placed directly on this projection is pushed
+    below it by the optimizer and evaluates the parse a second time.
     """
-    return df.select(*keep, F.inline(F.array(parse_reading_fields(line))))
+    parsed = parse_reading_fields(line)
+    return df.select(*keep, *[expr.alias(name) for name, expr in parsed.items()])

@@ -8,8 +8,13 @@ quarantine table with the first failure as ``reason``.
 Redelivered lines repeat their whole row, so de-duplication on ``seq`` is exact.
 It costs a shuffle, and several consumers do not need it: aggregates that are
 idempotent under repetition (min, max, last-by-seq) read ``parsed_feed``
-directly; operators that partition by sensor anyway de-duplicate inside that
-same exchange (see ``sensorflow.operators.sequence``).
+directly and ignore rejected rows inside the aggregate; operators that
+partition by sensor anyway de-duplicate inside that same exchange (see
+``sensorflow.operators.sequence``).
+
+Rejected rows are dropped *after* the de-duplication aggregate: a filter on
+``reason`` directly above the parse would be pushed below it and parse every
+line twice.
 """
 
 from __future__ import annotations
@@ -23,7 +28,10 @@ READING_COLUMNS = ["seq", "id", "timestamp", "temperature", "arrival_ms"]
 
 
 def parsed_feed(lines: DataFrame) -> DataFrame:
-    """Parse every feed row (copies included): reading columns plus ``reason`` and ``line``."""
+    """Parse every feed row (copies included): reading columns plus ``reason`` and ``line``.
+
+    Reading fields are null on rejected rows (``reason`` not null).
+    """
     parsed = parsed_columns(
         lines, F.col("line"),
         F.col("line_id").alias("seq"),
@@ -37,16 +45,33 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
 
 
+def candidate_rows(lines: DataFrame) -> DataFrame:
+    """Parsed feed rows, copies and rejects included, with ``reason`` kept.
+
+    The input of operators that de-duplicate or aggregate first and drop
+    rejected rows afterwards (see the module notes).
+    """
+    return parsed_feed(lines).select(*READING_COLUMNS, "reason")
+
+
+def drop_rejected(rows: DataFrame) -> DataFrame:
+    """Drop rows whose ``reason`` is set (no-op when there is no ``reason`` column)."""
+    if "reason" not in rows.columns:
+        return rows
+    return rows.filter(F.col("reason").isNull()).drop("reason")
+
+
 def readings(lines: DataFrame) -> DataFrame:
     """Typed readings: one row per distinct accepted ``line_id``."""
-    return accepted(parsed_feed(lines)).dropDuplicates(["seq"])
+    deduped = parsed_feed(lines).drop("line").dropDuplicates(["seq"])
+    return deduped.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct rejected ``line_id`` with ``line`` and ``reason``."""
-    return (parsed_feed(lines).filter(F.col("reason").isNotNull())
-            .select(F.col("seq").alias("line_id"), "line", "reason")
-            .dropDuplicates(["line_id"]))
+    deduped = parsed_feed(lines).select("seq", "line", "reason").dropDuplicates(["seq"])
+    return (deduped.filter(F.col("reason").isNotNull())
+            .select(F.col("seq").alias("line_id"), "line", "reason"))
 
 
 def fail_fast(parsed: DataFrame) -> DataFrame:
@@ -74,16 +99,15 @@ def ingest_feed(lines: DataFrame, readings_path: str, rejects_path: str,
         return
     if mode != "quarantine":
         raise ValueError(f"unknown ingest mode {mode!r}")
-    parsed = parsed.persist()
+    deduped = parsed.dropDuplicates(["seq"]).persist()
     try:
-        (accepted(parsed).dropDuplicates(["seq"])
+        (deduped.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
          .write.mode("overwrite").parquet(readings_path))
-        (parsed.filter(F.col("reason").isNotNull())
+        (deduped.filter(F.col("reason").isNotNull())
          .select(F.col("seq").alias("line_id"), "line", "reason")
-         .dropDuplicates(["line_id"])
          .write.mode("overwrite").parquet(rejects_path))
     finally:
-        parsed.unpersist()
+        deduped.unpersist()
 
 
 def topic_value_text(value: Column) -> Column:

@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.operators.ingest import drop_rejected
 from sensorflow.session import checkpoint_root
 
 BUCKET = "__bucket"
@@ -87,12 +88,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def segment(rows: DataFrame, layout: SeqLayout, key: str | list[str], seq: str = "seq",
             dedupe: bool = True) -> DataFrame:
-    """Add ``__bucket`` and shuffle once on ``(key, bucket)``; drop repeated ``seq``."""
+    """Add ``__bucket`` and shuffle once on ``(key, bucket)``; drop repeated ``seq``.
+
+    Rows with a ``reason`` (rejected lines) are dropped after the
+    de-duplication, so the parse above is not evaluated twice.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     out = rows.withColumn(BUCKET, layout.bucket(F.col(seq))).repartition(*keys, BUCKET)
     if dedupe:
         out = out.dropDuplicates([*keys, BUCKET, seq])
-    return out
+    return drop_rejected(out)
 
 
 def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
@@ -136,7 +141,7 @@ def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
     in_segment = Window.partitionBy(key, BUCKET).orderBy(*sort_cols)
     running = in_segment.rowsBetween(Window.unboundedPreceding, 0)
     joined = seg.join(offsets, [key, BUCKET])
-    out = [*rows.columns, *([BUCKET] if keep_bucket else []),
+    out = [*[c for c in rows.columns if c != "reason"], *([BUCKET] if keep_bucket else []),
            (F.col("__cnt_before") + F.row_number().over(in_segment)).cast("bigint").alias("n")]
     if value:
         prev = F.coalesce(F.lag(value).over(in_segment), F.col("__prev_last"))
@@ -163,7 +168,7 @@ def global_running_max(rows: DataFrame, layout: SeqLayout, candidate: Column,
     x = x.repartition(BUCKET)
     if dedupe:
         x = x.dropDuplicates([BUCKET, seq])
-    x = materialize(x)
+    x = materialize(drop_rejected(x))
     per_bucket = x.groupBy(BUCKET).agg(F.max(cand).alias("__bmax"))
     ordered = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(BUCKET, F.max("__bmax").over(ordered).alias("__before"))
@@ -172,4 +177,4 @@ def global_running_max(rows: DataFrame, layout: SeqLayout, candidate: Column,
     in_bucket = Window.partitionBy(BUCKET).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     return (x.join(prefix, BUCKET, "left")
             .withColumn(out, F.greatest(F.col("__before"), F.max(cand).over(in_bucket)))
-            .select(*rows.columns, out))
+            .select(*[c for c in rows.columns if c != "reason"], out))

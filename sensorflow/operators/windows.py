@@ -36,9 +36,16 @@ def windowed_min(rows: DataFrame, time: str, size: int, slide: int,
                  key: str = "id", value: str = "temperature",
                  start: str = "window_start", end: str = "window_end",
                  out: str = "min_temperature") -> DataFrame:
-    """Minimum of ``value`` per key and window.  Idempotent, so copies need no de-dup."""
+    """Minimum of ``value`` per key and window.  Idempotent, so copies need no de-dup.
+
+    Rows with a ``reason`` (rejected lines) are ignored inside the aggregate
+    rather than filtered before it, which would re-run the parse.
+    """
+    if "reason" in rows.columns:
+        rows = rows.withColumn(value, F.when(F.col("reason").isNull(), F.col(value)))
     expanded = expand_windows(rows.select(key, time, value), time, size, slide, start, end)
-    return expanded.groupBy(key, start, end).agg(F.min(value).alias(out))
+    return (expanded.groupBy(key, start, end).agg(F.min(value).alias(out))
+            .filter(F.col(out).isNotNull()))
 
 
 def tumbling_min_arrival(readings: DataFrame, size_ms: int = 15_000) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from sensorflow.operators import alerts, exports, ingest, rolling, routing, watermarks, windows
 from sensorflow.operators.sequence import SeqLayout, plan_layout
 from sensorflow.sources import read_table
+from sensorflow.sources.tables import spread_small_input
 
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "reading_lines")
+    return spread_small_input(read_table(spark, folder, "reading_lines"))
 
 
 def feed_layout(spark: SparkSession, folder: str, rows_per_bucket: int | None = None) -> SeqLayout:
@@ -28,8 +29,11 @@ def feed_layout(spark: SparkSession, folder: str, rows_per_bucket: int | None =
 
 
 def parsed_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted readings with redelivered copies still present."""
-    return ingest.accepted(ingest.parsed_feed(feed_lines(spark, folder)))
+    """Parsed feed rows with copies and rejected lines still present (``reason`` set).
+
+    Consumers drop rejected rows after their first aggregate or exchange.
+    """
+    return ingest.candidate_rows(feed_lines(spark, folder))
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,9 +56,8 @@ def labelled_line_echo(spark: SparkSession, folder: str, channel: str = "stream1
 
 
 def prefix_filter(spark: SparkSession, folder: str, prefix: str = "sensor_1") -> DataFrame:
-    # Filter before de-duplicating: fewer rows reach the shuffle.
-    rows = routing.prefix_filter(parsed_readings(spark, folder), prefix)
-    return rows.dropDuplicates(["seq"]).select("seq", "id", "timestamp", "temperature")
+    rows = routing.prefix_filter(readings(spark, folder), prefix)
+    return rows.select("seq", "id", "timestamp", "temperature")
 
 
 def split_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,13 +65,13 @@ def split_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_high(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = routing.split_by_threshold(parsed_readings(spark, folder).drop("arrival_ms"))
-    return routing.select_route(tagged, routing.HIGH).dropDuplicates(["seq"])
+    tagged = routing.split_by_threshold(readings(spark, folder).drop("arrival_ms"))
+    return routing.select_route(tagged, routing.HIGH)
 
 
 def select_low(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = routing.split_by_threshold(parsed_readings(spark, folder).drop("arrival_ms"))
-    return routing.select_route(tagged, routing.LOW).dropDuplicates(["seq"])
+    tagged = routing.split_by_threshold(readings(spark, folder).drop("arrival_ms"))
+    return routing.select_route(tagged, routing.LOW)
 
 
 def connect_comap(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +83,7 @@ def freezing_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def freezing_warnings(spark: SparkSession, folder: str) -> DataFrame:
-    rows = routing.freezing_warnings(parsed_readings(spark, folder))
-    return rows.dropDuplicates(["seq"])
+    return routing.freezing_warnings(readings(spark, folder))
 
 
 def reading_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +189,7 @@ def alert_deadlines(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_monitoring_job(spark: SparkSession, folder: str) -> DataFrame:
     """Main readings, freezing warnings and rising alerts as labelled channels of one result."""
     rows = parsed_readings(spark, folder)
-    monitor = routing.freezing_monitor(rows.dropDuplicates(["seq"]))
+    monitor = routing.freezing_monitor(readings(spark, folder))
     monitor = monitor.select("channel", "seq", "id", "temperature",
                              F.lit(None).cast("bigint").alias("alert_ms"), "message")
     monitor = monitor.withColumn("id", F.when(F.col("channel") == routing.SIDE, F.lit(None))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sensorflow.operators import words
 from sensorflow.operators.sequence import keyed_sequence, plan_layout
 from sensorflow.sources import read_table
+from sensorflow.sources.tables import spread_small_input
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "text_lines")
+    return spread_small_input(read_table(spark, folder, "text_lines"))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:

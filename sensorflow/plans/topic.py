@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators import exports, ingest
 from sensorflow.sources import read_table
+from sensorflow.sources.tables import spread_small_input
 
 
 def topic_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sensor_topic")
+    return spread_small_input(read_table(spark, folder, "sensor_topic"))
 
 
 def topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
