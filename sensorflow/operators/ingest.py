@@ -76,12 +76,14 @@ def rejects(lines: DataFrame) -> DataFrame:
 
 def fail_fast(parsed: DataFrame) -> DataFrame:
     """Readings that stop the job at the first bad line (the strict ingest mode)."""
+    # The check is attached to ``seq``, which every output keeps, so column
+    # pruning cannot remove it.
     checked = parsed.withColumn(
-        "reason",
+        "seq",
         F.when(F.col("reason").isNotNull(),
                F.raise_error(F.concat(F.lit("bad sensor line ("), F.col("reason"),
                                       F.lit(") at line_id "), F.col("seq").cast("string"))))
-        .otherwise(F.col("reason")))
+        .otherwise(F.col("seq")))
     return checked.select(*READING_COLUMNS).dropDuplicates(["seq"])
 
 

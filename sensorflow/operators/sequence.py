@@ -115,17 +115,31 @@ def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
     ``keep_bucket`` the ``__bucket`` column is kept, and the result stays
     partitioned by ``(key, __bucket)`` for further per-segment work.
     """
-    seg = materialize(segment(rows, layout, key, seq, dedupe))
+    seg = segment(rows, layout, key, seq, dedupe)
     sort_cols = [F.col(c) for c in order]
     # A single order column keeps min_by/max_by on the hash-aggregate path.
     order_key = sort_cols[0] if len(sort_cols) == 1 else F.struct(*sort_cols)
-    aggs = [F.count(F.lit(1)).alias("__cnt")]
+    base = [c for c in rows.columns if c != "reason"]
+
+    # Level 1: windows inside each (key, bucket) segment, in arrival order.
+    in_segment = Window.partitionBy(key, BUCKET).orderBy(*sort_cols)
+    running = in_segment.rowsBetween(Window.unboundedPreceding, 0)
+    local_cols = [*base, BUCKET, F.row_number().over(in_segment).cast("bigint").alias("__rn")]
     if value:
-        aggs += [F.sum(value).alias("__sum"),
+        local_cols += [F.sum(value).over(running).alias("__lsum"),
+                       F.lag(value).over(in_segment).alias("__lprev")]
+    local = materialize(seg.select(*local_cols))
+
+    # Level 2: one summary row per segment (totals taken from the ordered
+    # running values, so they do not depend on shuffle order), combined over
+    # the key's buckets in order.
+    aggs = [F.max("__rn").alias("__cnt")]
+    if value:
+        aggs += [F.max_by("__lsum", order_key).alias("__sum"),
                  F.max_by(F.col(value), order_key).alias("__last_value")]
     if time:
         aggs += [F.min_by(F.col(time), order_key).alias("__first_time")]
-    summary = seg.groupBy(key, BUCKET).agg(*aggs)
+    summary = local.groupBy(key, BUCKET).agg(*aggs)
     over_buckets = Window.partitionBy(key).orderBy(BUCKET)
     before = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
     upto = over_buckets.rowsBetween(Window.unboundedPreceding, 0)
@@ -138,17 +152,14 @@ def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
         cols += [F.first("__first_time").over(upto).alias("__key_first_time")]
     offsets = summary.select(*cols)
 
-    in_segment = Window.partitionBy(key, BUCKET).orderBy(*sort_cols)
-    running = in_segment.rowsBetween(Window.unboundedPreceding, 0)
-    joined = seg.join(offsets, [key, BUCKET])
-    out = [*[c for c in rows.columns if c != "reason"], *([BUCKET] if keep_bucket else []),
-           (F.col("__cnt_before") + F.row_number().over(in_segment)).cast("bigint").alias("n")]
+    joined = local.join(offsets, [key, BUCKET])
+    out = [*base, *([BUCKET] if keep_bucket else []),
+           (F.col("__cnt_before") + F.col("__rn")).cast("bigint").alias("n")]
     if value:
-        prev = F.coalesce(F.lag(value).over(in_segment), F.col("__prev_last"))
+        prev = F.coalesce(F.col("__lprev"), F.col("__prev_last"))
         if initial_prev is not None:
             prev = F.coalesce(prev, F.lit(initial_prev))
-        out += [(F.col("__sum_before") + F.sum(value).over(running)).alias("run_sum"),
-                prev.alias("prev_value")]
+        out += [(F.col("__sum_before") + F.col("__lsum")).alias("run_sum"), prev.alias("prev_value")]
     if time:
         out += [F.col("__key_first_time").alias("first_time")]
     return joined.select(*out)
