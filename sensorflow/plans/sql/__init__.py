@@ -32,10 +32,15 @@ def reference_sql(name: str) -> str:
     if not _USES.search(body):
         return body
     body = _USES.sub("", body).strip()
-    shared = f"readings AS (\n{_read('readings').strip()}\n)"
+    lines = body.splitlines()
+    comments = []
+    while lines and lines[0].lstrip().startswith("--"):
+        comments.append(lines.pop(0))
+    body = "\n".join(lines).strip()
+    shared = "\n".join(comments + [f"readings AS (\n{_read('readings').strip()}\n)"])
     head = body[:14].upper()
     if head.startswith("WITH RECURSIVE"):
-        return f"WITH RECURSIVE {shared},\n{body[14:].lstrip()}"
+        return f"WITH RECURSIVE\n{shared},\n{body[14:].lstrip()}"
     if head.startswith("WITH"):
-        return f"WITH {shared},\n{body[4:].lstrip()}"
-    return f"WITH {shared}\n{body}"
+        return f"WITH\n{shared},\n{body[4:].lstrip()}"
+    return f"WITH\n{shared}\n{body}"
