@@ -154,18 +154,23 @@ def _emit(key, alerts, main, monitor, freezing_below):
             yield pd.DataFrame({"id": name, "alert_ms": alerts,
                                 "message": name + ALERT_SUFFIX})
         return
-    rows = []
+    channel, seqs, ids, temps, alert_ms, message = [], [], [], [], [], []
     for seq, t in main:
-        rows.append(("main", seq, name, t, None, None))
+        channel.append("main"); seqs.append(seq); ids.append(name)
+        temps.append(t); alert_ms.append(None); message.append(None)
         if t < freezing_below:
-            rows.append(("side", seq, None, None, None, "Freezing warning"))
+            channel.append("side"); seqs.append(seq); ids.append(None)
+            temps.append(None); alert_ms.append(None); message.append("Freezing warning")
     for d in alerts:
-        rows.append(("alert", None, name, None, d, name + ALERT_SUFFIX))
-    if rows:
-        out = pd.DataFrame(rows, columns=["channel", "seq", "id", "temperature", "alert_ms", "message"])
-        out["seq"] = out["seq"].astype("Int64")
-        out["alert_ms"] = out["alert_ms"].astype("Int64")
-        yield out
+        channel.append("alert"); seqs.append(None); ids.append(name)
+        temps.append(None); alert_ms.append(d); message.append(name + ALERT_SUFFIX)
+    if channel:
+        # Typed columns: 64-bit ids must not pass through floating point.
+        yield pd.DataFrame({
+            "channel": channel, "seq": pd.array(seqs, dtype="Int64"), "id": ids,
+            "temperature": pd.array(temps, dtype="Float64"),
+            "alert_ms": pd.array(alert_ms, dtype="Int64"), "message": message,
+        })
 
 
 def alert_state(delay: int = DEFAULT_DELAY_MS, initial: float = 0.0, monitor: bool = False,
