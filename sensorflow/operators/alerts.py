@@ -37,7 +37,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorflow.executor import ship_by_value
-from sensorflow.operators.sequence import BUCKET, SeqLayout, keyed_sequence, materialize
+from sensorflow.operators.sequence import (
+    BUCKET, COLD, MAX_BROADCAST_ROWS, SeqLayout, keyed_sequence,
+)
 
 ship_by_value(__name__)
 
@@ -187,11 +189,18 @@ def deadline_trace(readings: DataFrame, layout: SeqLayout, delay_ms: int = DEFAU
     """
     keyed = keyed_sequence(readings, layout, time=None, initial_prev=initial,
                            dedupe=dedupe, keep_bucket=True)
-    keyed = materialize(keyed.select("id", BUCKET, "seq", "arrival_ms", "temperature", "prev_value"))
-    summary = keyed.groupBy("id", BUCKET).applyInPandas(summarize_segment(delay_ms), SUMMARY_SCHEMA)
+    # Built on the checkpointed segments and a broadcast join only, so reading
+    # it twice (summaries of hot segments, then the replay) costs no shuffle.
+    keyed = keyed.select("id", BUCKET, "seq", "arrival_ms", "temperature", "prev_value")
+    # Only hot sensors have several segments; the others enter with no deadline.
+    hot = keyed.filter(F.col(BUCKET) != COLD)
+    summary = hot.groupBy("id", BUCKET).applyInPandas(summarize_segment(delay_ms), SUMMARY_SCHEMA)
     entry = summary.groupBy("id").applyInPandas(stitch_segments, ENTRY_SCHEMA)
-    return (keyed.join(entry, ["id", BUCKET])
-            .groupBy("id", BUCKET).applyInPandas(replay_segment(delay_ms), TRACE_SCHEMA))
+    if 0 <= layout.summary_bound() <= MAX_BROADCAST_ROWS:
+        entry = F.broadcast(entry)
+    segments = (keyed.join(entry, ["id", BUCKET], "left")
+                .withColumn("is_last", F.coalesce(F.col("is_last"), F.lit(True))))
+    return segments.groupBy("id", BUCKET).applyInPandas(replay_segment(delay_ms), TRACE_SCHEMA)
 
 
 def alert_deadlines(readings: DataFrame, layout: SeqLayout, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:

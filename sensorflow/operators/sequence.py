@@ -3,24 +3,29 @@
 Rolling aggregates, count windows, previous-value comparisons and watermarks
 all need rows in arrival order.  A plain ``Window.partitionBy(key)`` sorts
 each key in one task, which breaks when one sensor (or word) holds a large
-share of all rows.  Instead the arrival order is cut into *buckets* of
-consecutive ``seq`` ranges and every computation is done in two levels:
+share of all rows.
+
+``plan_layout`` runs one small aggregate (per-key counts and the range of
+``seq``) and names the *hot* keys: those with more than ``rows_per_bucket``
+rows; there are at most ``rows / rows_per_bucket`` of them.  A hot key is cut
+into *segments* of consecutive ``seq`` ranges (buckets of about
+``rows_per_bucket`` rows of the whole input); every other key is one segment.
+Each computation then runs in two levels:
 
 1. inside each ``(key, bucket)`` segment, a window ordered by ``seq``;
-2. across segments, a small per-``(key, bucket)`` summary (counts, sums,
-   first and last values) combined by a window over buckets.
+2. for hot keys only, a per-segment summary (counts, sums, first and last
+   values) combined by a window over the key's buckets, and joined back.
 
-Segments hold at most about ``rows_per_bucket`` rows, so no task sees more
-than one bucket of a hot key, and the summary has at most one row per
-segment.  The feed is shuffled once, on ``(key, bucket)``: redelivered
+No task holds more than one segment, and the summary has one row per hot
+segment - a table whose size is bounded by the layout, broadcast when that
+bound is small.  The input is shuffled once, on ``(key, bucket)``: redelivered
 copies share ``id`` and ``seq`` and therefore land in the same partition, so
-de-duplication, the segment summary and the segment windows all reuse that
-single exchange.
+de-duplication and the segment windows share that exchange.
 
-The same bucketing gives a global running maximum in arrival order (the
-event-time watermark shared by all sensors): per-bucket maxima, an exclusive
-running maximum over buckets (a table of at most ``buckets`` rows, broadcast
-only below a fixed bound), and an in-bucket running maximum.
+Bucketing all rows by ``seq`` alone gives a global running maximum in arrival
+order (the event-time watermark shared by all sensors): in-bucket running
+maxima, per-bucket maxima, and an exclusive running maximum over buckets (a
+table of ``buckets`` rows, broadcast only below a fixed bound).
 """
 
 from __future__ import annotations
@@ -35,42 +40,79 @@ from sensorflow.operators.ingest import drop_rejected
 from sensorflow.session import checkpoint_root
 
 BUCKET = "__bucket"
+COLD = -1
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-# A bucket table this small (one row per bucket) is always safe to broadcast.
-MAX_BROADCAST_BUCKETS = 2_000_000
+# Tables with at most this many small rows are broadcast without a runtime check.
+MAX_BROADCAST_ROWS = 2_000_000
+# Hot-key lists up to this size are inlined as a literal set; larger ones are joined.
+MAX_INLINE_KEYS = 1_000
 
 
 @dataclass(frozen=True)
 class SeqLayout:
-    """Equal-width ranges of the order column: ``bucket = (seq - lo) div width``."""
+    """Equal-width ranges of the order column: ``bucket = (seq - lo) div width``.
+
+    ``hot`` is ``None`` when every key (or the whole input, for global
+    orders) is bucketed, else the tuple of keys that are split into segments.
+    """
 
     lo: int
     width: int
     buckets: int
+    hot: tuple | None = None
 
     def bucket(self, seq: Column) -> Column:
         return F.floor((seq - F.lit(self.lo)) / F.lit(self.width)).cast("bigint")
 
+    def summary_bound(self) -> int:
+        """Upper bound on the number of per-segment summary rows."""
+        if self.hot is None:
+            return -1
+        return len(self.hot) * self.buckets
+
 
 def plan_layout(df: DataFrame, seq: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                min_buckets: int | None = None) -> SeqLayout:
-    """Choose bucket ranges from the min, max and count of ``seq`` (one small job).
+                min_buckets: int | None = None, key: str | None = None) -> SeqLayout:
+    """Choose bucket ranges (and, with ``key``, the hot keys) with one small job.
 
-    The bucket count grows with the data (``count / rows_per_bucket``) and is
-    at least ``min_buckets`` (default: the session's shuffle partitions) so
-    that small inputs still spread over all cores.
+    The bucket count grows with the data (``count / rows_per_bucket``).  For a
+    global order it is at least ``min_buckets`` (default: the session's
+    shuffle partitions) so that small inputs still spread over all cores.
+    With ``key``, keys with more than ``rows_per_bucket`` rows are hot; their
+    number is at most ``count / rows_per_bucket``, so collecting them is bounded.
     """
     spark = df.sparkSession
-    if min_buckets is None:
-        min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
+    rows_per_bucket = max(1, rows_per_bucket)
+    if key is None:
+        if min_buckets is None:
+            min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+        row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"),
+                     F.count(F.lit(1)).alias("n")).first()
+        hot = None
+    else:
+        min_buckets = min_buckets or 1
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(seq).alias("lo"),
+                                      F.max(seq).alias("hi"))
+        row = per_key.agg(
+            F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"),
+            F.collect_list(F.when(F.col("n") > rows_per_bucket, F.col(key))).alias("hot")).first()
+        hot = tuple(sorted(row["hot"]))
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if lo is None:
-        return SeqLayout(0, 1, 1)
-    buckets = max(1, min_buckets, math.ceil(n / max(1, rows_per_bucket)))
+        return SeqLayout(0, 1, 1, hot)
+    buckets = max(1, min_buckets, math.ceil(n / rows_per_bucket))
     width = max(1, -(-(hi - lo + 1) // buckets))
-    return SeqLayout(int(lo), int(width), int(buckets))
+    return SeqLayout(int(lo), int(width), int(buckets), hot)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count.
+
+    Segment exchanges use an explicit count so that adaptive execution keeps
+    their hash partitioning intact; the checkpointed frame then still reports
+    it, and later joins and windows on the same keys need no new shuffle.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -86,6 +128,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def tag_segments(rows: DataFrame, layout: SeqLayout, key: str, seq: str = "seq") -> DataFrame:
+    """Add ``__bucket``: the ``seq`` bucket for hot keys, ``-1`` for all others."""
+    bucket = layout.bucket(F.col(seq))
+    if layout.hot is None:
+        return rows.withColumn(BUCKET, bucket)
+    if not layout.hot:
+        return rows.withColumn(BUCKET, F.lit(COLD).cast("bigint"))
+    if len(layout.hot) <= MAX_INLINE_KEYS:
+        is_hot = F.col(key).isin(list(layout.hot))
+        return rows.withColumn(BUCKET, F.when(is_hot, bucket).otherwise(F.lit(COLD)).cast("bigint"))
+    spark = rows.sparkSession
+    hot = spark.createDataFrame([(k, True) for k in layout.hot],
+                                f"{key} {rows.schema[key].dataType.simpleString()}, __hot boolean")
+    # The list is bounded by count / rows_per_bucket (see plan_layout).
+    return (rows.join(F.broadcast(hot), key, "left")
+            .withColumn(BUCKET, F.when(F.col("__hot"), bucket).otherwise(F.lit(COLD)).cast("bigint"))
+            .drop("__hot"))
+
+
 def segment(rows: DataFrame, layout: SeqLayout, key: str | list[str], seq: str = "seq",
             dedupe: bool = True) -> DataFrame:
     """Add ``__bucket`` and shuffle once on ``(key, bucket)``; drop repeated ``seq``.
@@ -94,7 +155,7 @@ def segment(rows: DataFrame, layout: SeqLayout, key: str | list[str], seq: str =
     de-duplication, so the parse above is not evaluated twice.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    out = rows.withColumn(BUCKET, layout.bucket(F.col(seq))).repartition(*keys, BUCKET)
+    out = tag_segments(rows, layout, keys[0], seq).repartition(shuffle_partitions(rows), *keys, BUCKET)
     if dedupe:
         out = out.dropDuplicates([*keys, BUCKET, seq])
     return drop_rejected(out)
@@ -128,6 +189,8 @@ def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
     if value:
         local_cols += [F.sum(value).over(running).alias("__lsum"),
                        F.lag(value).over(in_segment).alias("__lprev")]
+    if time:
+        local_cols += [F.first(time).over(running).alias("__lfirst")]
     local = materialize(seg.select(*local_cols))
 
     # Level 2: one summary row per segment (totals taken from the ordered
@@ -139,7 +202,7 @@ def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
                  F.max_by(F.col(value), order_key).alias("__last_value")]
     if time:
         aggs += [F.min_by(F.col(time), order_key).alias("__first_time")]
-    summary = local.groupBy(key, BUCKET).agg(*aggs)
+    summary = local.filter(F.col(BUCKET) != COLD).groupBy(key, BUCKET).agg(*aggs)
     over_buckets = Window.partitionBy(key).orderBy(BUCKET)
     before = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
     upto = over_buckets.rowsBetween(Window.unboundedPreceding, 0)
@@ -151,17 +214,21 @@ def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
     if time:
         cols += [F.first("__first_time").over(upto).alias("__key_first_time")]
     offsets = summary.select(*cols)
+    if 0 <= layout.summary_bound() <= MAX_BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
 
-    joined = local.join(offsets, [key, BUCKET])
+    # Cold keys are one segment and have no summary row: their offsets are zero.
+    joined = local.join(offsets, [key, BUCKET], "left")
     out = [*base, *([BUCKET] if keep_bucket else []),
-           (F.col("__cnt_before") + F.col("__rn")).cast("bigint").alias("n")]
+           (F.coalesce(F.col("__cnt_before"), F.lit(0)) + F.col("__rn")).cast("bigint").alias("n")]
     if value:
         prev = F.coalesce(F.col("__lprev"), F.col("__prev_last"))
         if initial_prev is not None:
             prev = F.coalesce(prev, F.lit(initial_prev))
-        out += [(F.col("__sum_before") + F.col("__lsum")).alias("run_sum"), prev.alias("prev_value")]
+        out += [(F.coalesce(F.col("__sum_before"), F.lit(0.0)) + F.col("__lsum")).alias("run_sum"),
+                prev.alias("prev_value")]
     if time:
-        out += [F.col("__key_first_time").alias("first_time")]
+        out += [F.coalesce(F.col("__key_first_time"), F.col("__lfirst")).alias("first_time")]
     return joined.select(*out)
 
 
@@ -176,16 +243,17 @@ def global_running_max(rows: DataFrame, layout: SeqLayout, candidate: Column,
     """
     cand = "__candidate"
     x = rows.withColumn(cand, candidate).withColumn(BUCKET, layout.bucket(F.col(seq)))
-    x = x.repartition(BUCKET)
+    x = x.repartition(shuffle_partitions(rows), BUCKET)
     if dedupe:
         x = x.dropDuplicates([BUCKET, seq])
-    x = materialize(drop_rejected(x))
+    x = drop_rejected(x)
+    in_bucket = Window.partitionBy(BUCKET).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    x = materialize(x.withColumn("__within", F.max(cand).over(in_bucket)))
     per_bucket = x.groupBy(BUCKET).agg(F.max(cand).alias("__bmax"))
     ordered = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(BUCKET, F.max("__bmax").over(ordered).alias("__before"))
-    if layout.buckets <= MAX_BROADCAST_BUCKETS:
+    if layout.buckets <= MAX_BROADCAST_ROWS:
         prefix = F.broadcast(prefix)
-    in_bucket = Window.partitionBy(BUCKET).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     return (x.join(prefix, BUCKET, "left")
-            .withColumn(out, F.greatest(F.col("__before"), F.max(cand).over(in_bucket)))
+            .withColumn(out, F.greatest(F.col("__before"), F.col("__within")))
             .select(*[c for c in rows.columns if c != "reason"], out))

@@ -28,6 +28,12 @@ def feed_layout(spark: SparkSession, folder: str, rows_per_bucket: int | None =
     return plan_layout(feed_lines(spark, folder).select("line_id"), seq="line_id", **kwargs)
 
 
+def keyed_layout(spark: SparkSession, folder: str, rows_per_bucket: int | None = None) -> SeqLayout:
+    """Bucket layout for per-sensor order, naming the sensors too large for one task."""
+    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
+    return plan_layout(parsed_readings(spark, folder), key="id", **kwargs)
+
+
 def parsed_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed feed rows with copies and rejected lines still present (``reason`` set).
 
@@ -124,23 +130,23 @@ def event_time_sliding_min(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_temperature_sum(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.running_sum(parsed_readings(spark, folder), feed_layout(spark, folder))
+    return rolling.running_sum(parsed_readings(spark, folder), keyed_layout(spark, folder))
 
 
 def rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.rolling_reduce(parsed_readings(spark, folder), feed_layout(spark, folder))
+    return rolling.rolling_reduce(parsed_readings(spark, folder), keyed_layout(spark, folder))
 
 
 def temperature_direction(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.temperature_direction(parsed_readings(spark, folder), feed_layout(spark, folder))
+    return rolling.temperature_direction(parsed_readings(spark, folder), keyed_layout(spark, folder))
 
 
 def count_tumbling_max(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.count_tumbling_max(parsed_readings(spark, folder), feed_layout(spark, folder))
+    return rolling.count_tumbling_max(parsed_readings(spark, folder), keyed_layout(spark, folder))
 
 
 def count_sliding_max(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.count_sliding_max(parsed_readings(spark, folder), feed_layout(spark, folder))
+    return rolling.count_sliding_max(parsed_readings(spark, folder), keyed_layout(spark, folder))
 
 
 def _marked(spark: SparkSession, folder: str, candidate) -> DataFrame:
@@ -179,11 +185,11 @@ def late_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rising_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.rising_alerts(parsed_readings(spark, folder), feed_layout(spark, folder))
+    return alerts.rising_alerts(parsed_readings(spark, folder), keyed_layout(spark, folder))
 
 
 def alert_deadlines(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.alert_deadlines(parsed_readings(spark, folder), feed_layout(spark, folder))
+    return alerts.alert_deadlines(parsed_readings(spark, folder), keyed_layout(spark, folder))
 
 
 def sensor_monitoring_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +200,7 @@ def sensor_monitoring_job(spark: SparkSession, folder: str) -> DataFrame:
                              F.lit(None).cast("bigint").alias("alert_ms"), "message")
     monitor = monitor.withColumn("id", F.when(F.col("channel") == routing.SIDE, F.lit(None))
                                  .otherwise(F.col("id")))
-    found = alerts.rising_alerts(rows, feed_layout(spark, folder))
+    found = alerts.rising_alerts(rows, keyed_layout(spark, folder))
     alert_rows = found.select(F.lit("alert").alias("channel"), F.lit(None).cast("bigint").alias("seq"),
                               "id", F.lit(None).cast("double").alias("temperature"),
                               "alert_ms", "message")

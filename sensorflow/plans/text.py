@@ -38,7 +38,7 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = text_lines(spark, folder)
     toks = words.tokenize(lines).filter(F.col("word") != "")
-    layout = plan_layout(lines.select("line_id"), seq="line_id")
+    layout = plan_layout(toks, seq="line_id", key="word")
     seq = keyed_sequence(toks, layout, key="word", order=("line_id", "position"), seq="line_id",
                          value=None, time=None, dedupe=False)
     return seq.select("line_id", "position", "word", F.col("n").alias("count"))

@@ -77,3 +77,19 @@ def test_rising_only_key_across_segments(spark):
     layout = plan_layout(df, rows_per_bucket=5, min_buckets=1)
     exp_alerts, _ = fold(rows)
     assert sorted_rows(alerts.rising_alerts(df, layout), ["id", "alert_ms"]) == exp_alerts
+
+
+def test_hot_and_cold_keys_mixed(spark):
+    rnd = random.Random(21)
+    rows, a = [], 0
+    for seq in range(1, 900):
+        a += rnd.choice([0, 500, 2500, 4000, 5000, 7000])
+        sid = "hot" if rnd.random() < 0.7 else rnd.choice(["c1", "c2", "c3"])
+        rows.append((seq, sid, 0, float(rnd.randint(0, 6)), a))
+    df = readings_df(spark, rows)
+    layout = plan_layout(df, rows_per_bucket=120, key="id")
+    assert layout.hot == ("hot",)
+    exp_alerts, exp_trace = fold(rows)
+    assert sorted_rows(alerts.rising_alerts(df, layout), ["id", "alert_ms"]) == exp_alerts
+    trace = {r.seq: (r.fired_ms, r.deadline_ms) for r in alerts.alert_deadlines(df, layout).collect()}
+    assert trace == exp_trace

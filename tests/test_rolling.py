@@ -81,3 +81,18 @@ def test_sample_running_sum_and_reduce(spark):
     sliding = sorted_rows(rolling.count_sliding_max(parsed, layout), ["id", "n", "max_temperature"])
     assert sliding == [("sensor_1", 2, 35.80018327300259)]
     assert rolling.count_tumbling_max(parsed, layout).count() == 0
+
+
+def test_hot_keys_only_are_split(spark):
+    rows = random_readings(5, n=600)
+    df = readings_df(spark, rows)
+    layout = plan_layout(df, rows_per_bucket=100, key="id")
+    assert layout.hot == ("hot",)
+    exp = brute(rows)
+    got = {r.seq: r for r in rolling.running_sum(df, layout).collect()}
+    assert len(got) == len(rows)
+    for seq, (sid, n, total, first, _, _) in exp.items():
+        assert got[seq].id == sid and got[seq].timestamp == first
+        assert abs(got[seq].temperature - total) < 1e-9
+    pos = {(r.id, r.n) for r in rolling.positions(df, layout).collect()}
+    assert pos == {(sid, n) for sid, n, *_ in exp.values()}
