@@ -234,12 +234,14 @@ def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
 
 def global_running_max(rows: DataFrame, layout: SeqLayout, candidate: Column,
                        seq: str = "seq", out: str = "running_max",
-                       dedupe: bool = True) -> DataFrame:
+                       dedupe: bool = True, checkpoint: bool = True) -> DataFrame:
     """Add ``out`` = max of ``candidate`` over all rows with a lower ``seq`` (null if none).
 
     Rows are shuffled on their ``seq`` bucket only; the per-bucket maxima form
     a table of ``layout.buckets`` rows, whose exclusive running maximum is a
     single small window and is broadcast back when below a fixed size bound.
+    ``checkpoint=False`` skips writing the bucketed rows once (for inputs that
+    are already materialized, such as a persisted micro-batch).
     """
     cand = "__candidate"
     x = rows.withColumn(cand, candidate).withColumn(BUCKET, layout.bucket(F.col(seq)))
@@ -248,7 +250,9 @@ def global_running_max(rows: DataFrame, layout: SeqLayout, candidate: Column,
         x = x.dropDuplicates([BUCKET, seq])
     x = drop_rejected(x)
     in_bucket = Window.partitionBy(BUCKET).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    x = materialize(x.withColumn("__within", F.max(cand).over(in_bucket)))
+    x = x.withColumn("__within", F.max(cand).over(in_bucket))
+    if checkpoint:
+        x = materialize(x)
     per_bucket = x.groupBy(BUCKET).agg(F.max(cand).alias("__bmax"))
     ordered = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(BUCKET, F.max("__bmax").over(ordered).alias("__before"))

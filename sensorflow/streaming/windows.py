@@ -109,7 +109,8 @@ class ExactWatermarkMin:
         readings = batch.filter(~F.col("tick")).drop("tick").dropDuplicates(["seq"])
         closing = batch.filter(F.col("tick")).limit(1).count() > 0
         layout = plan_layout(readings, min_buckets=1)
-        marked = global_running_max(readings, layout, self.candidate, out=WATERMARK, dedupe=False)
+        marked = global_running_max(readings, layout, self.candidate, out=WATERMARK, dedupe=False,
+                                    checkpoint=False)
         if prev_wm is not None:
             marked = marked.withColumn(WATERMARK, F.greatest(F.col(WATERMARK), F.lit(prev_wm)))
         fresh = (window_pairs(marked.select("id", "timestamp", "temperature", WATERMARK),
