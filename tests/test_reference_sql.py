@@ -1,4 +1,8 @@
-"""Each batch job against its independent DuckDB formulation, on the sf0.01 tables."""
+"""Each batch job against its independent DuckDB formulation.
+
+Runs on the sf0.01 tables and on the small ``odd`` copy, which carries nulls,
+repeated rows and repeated keys.
+"""
 
 import os
 
@@ -21,7 +25,8 @@ JOBS = {
     "jdbc_temperature_upsert": feed.jdbc_temperature_upsert,
     "word_count": text.word_count, "word_count_input_directory": text.word_count_input_directory,
     "tokenize_lines": text.tokenize_lines, "streaming_word_count": text.running_word_count,
-    "streaming_word_totals": text.word_totals,
+    "streaming_word_totals": text.word_totals, "running_word_count": text.running_word_count,
+    "word_totals": text.word_totals,
     "watermark_sliding_min": feed.watermark_sliding_min,
     "watermark_periodic_min": feed.watermark_periodic_min,
     "watermark_punctuated_min": feed.watermark_punctuated_min,
@@ -38,13 +43,20 @@ JOBS = {
 TABLES = ["reading_lines", "sensor_topic", "text_lines", "temperatures", "hash_entries"]
 
 
+FOLDERS = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(sf001, t + '.parquet')}'")
-    return con
+def ducks(data_root):
+    cons = {}
+    for folder in FOLDERS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone='UTC'")
+        for t in TABLES:
+            path = os.path.join(data_root, folder, t + ".parquet")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
+        cons[folder] = con
+    return cons
 
 
 def canonical(rows):
@@ -53,14 +65,15 @@ def canonical(rows):
     return sorted((tuple(norm(x) for x in row) for row in rows), key=_order_key)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, duck, sf001, name):
+def test_job_matches_reference_sql(spark, ducks, data_root, folder, name):
     try:
         sql = reference_sql(name)
     except FileNotFoundError:
         pytest.skip("no reference SQL")
-    got = JOBS[name](spark, sf001)
-    cur = duck.execute(sql)
+    got = JOBS[name](spark, os.path.join(data_root, folder))
+    cur = ducks[folder].execute(sql)
     exp_cols = [d[0] for d in cur.description]
     exp = cur.fetchall()
     assert got.columns == exp_cols
