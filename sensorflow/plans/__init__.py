@@ -6,6 +6,6 @@ writer in ``sensorflow.sinks``.  ``reference_sql(name)`` returns an
 independent DuckDB formulation of a job where one exists, used by the tests.
 """
 
-from sensorflow.plans.sql import reference_sql, reference_sql_names
+from sensorflow.plans.sql import expand_shared, reference_sql, reference_sql_names
 
-__all__ = ["reference_sql", "reference_sql_names"]
+__all__ = ["expand_shared", "reference_sql", "reference_sql_names"]

@@ -28,7 +28,11 @@ def reference_sql_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB query for job ``name``."""
-    body = _read(name)
+    return expand_shared(_read(name))
+
+
+def expand_shared(body: str) -> str:
+    """Complete a query text that starts with ``-- uses: readings``; others pass unchanged."""
     if not _USES.search(body):
         return body
     body = _USES.sub("", body).strip()

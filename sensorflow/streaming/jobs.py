@@ -49,6 +49,10 @@ LATEST_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
     T.StructField("timestamp", T.LongType()), T.StructField("temperature", T.DoubleType()),
 ])
+ECHO_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("channel", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
 TOTALS_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
 ])
@@ -127,6 +131,14 @@ def ingest_result(spark: SparkSession, out_root: str) -> tuple[DataFrame, DataFr
     return readings, rejects
 
 
+def line_echo_job(lines: DataFrame, output: str, checkpoint: str, channel: str = "stream1"
+                  ) -> DataStreamWriter:
+    """Every raw feed row, copies included, on a labelled channel (``seq, channel, line``)."""
+    echoed = (lines.filter(F.col("line_id").isNotNull())
+              .select(F.col("line_id").alias("seq"), F.lit(channel).alias("channel"), "line"))
+    return _file_sink(echoed, output, checkpoint)
+
+
 # ---- topic ------------------------------------------------------------------
 
 class _TopicBatch:

@@ -24,8 +24,7 @@ JOBS = {
     "freezing_warnings": feed.freezing_warnings,
     "jdbc_temperature_upsert": feed.jdbc_temperature_upsert,
     "word_count": text.word_count, "word_count_input_directory": text.word_count_input_directory,
-    "tokenize_lines": text.tokenize_lines, "streaming_word_count": text.running_word_count,
-    "streaming_word_totals": text.word_totals, "running_word_count": text.running_word_count,
+    "tokenize_lines": text.tokenize_lines, "running_word_count": text.running_word_count,
     "word_totals": text.word_totals,
     "watermark_sliding_min": feed.watermark_sliding_min,
     "watermark_periodic_min": feed.watermark_periodic_min,

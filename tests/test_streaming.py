@@ -75,3 +75,11 @@ def test_ingest_stream_drops_copies_across_batches(spark, scratch):
     readings, rejects = jobs.ingest_result(spark, out)
     assert sorted_rows(readings) == sorted_rows(ingest.readings(lines))
     assert sorted_rows(rejects) == sorted_rows(ingest.rejects(lines))
+
+
+def test_line_echo_stream_keeps_copies_and_skips_ticks(spark, scratch):
+    lines = lines_with_copies(spark)
+    out = replay(spark, scratch, lines, jobs.line_echo_job, close=True)
+    got = sorted_rows(jobs.read_output(spark, out, jobs.ECHO_SCHEMA))
+    exp = sorted((r.line_id, "stream1", r.line) for r in lines.collect())
+    assert got == exp
