@@ -19,8 +19,8 @@ segments of bounded size (``sensorflow.operators.sequence``):
   deadline.  An entering deadline ``d_in`` matters only until the first reading
   at or after it, or the first fall; since arrivals never decrease,
   ``d_in <= first arrival + delay``.  The segment's exit deadline is therefore
-  tabulated for the few readings in its first ``delay`` ms (plus the first
-  fall), not for every possible input.
+  tabulated for the readings in its first ``delay`` ms (up to the first fall),
+  all from one backward pass (``exit_deadlines``).
 * **stitch** (per sensor, over its small segment summaries in order): resolve
   each segment's entering deadline.
 * **replay** (per segment): rerun the fold from the resolved entry state and
@@ -31,6 +31,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,8 +92,47 @@ def _sorted_arrays(pdf):
             (temp > prev).tolist(), (temp < prev).tolist())
 
 
+def exit_deadlines(a, rise, fall, delay):
+    """Segment exit deadline for each row at which the state is reset.
+
+    Returns ``(after_set, after_none)``: the deadline pending after the last
+    row when, just after row ``m``, the deadline ``a[m] + delay`` is pending,
+    or no deadline is.  The state after a row where a deadline fires depends
+    on that row alone, so both tables fill from the last row back, each entry
+    taking the first later event: the first row the deadline reaches (arrivals
+    never decrease, so a binary search) or the next fall, and for no deadline
+    the next rise.  O(n log n) for every entry point at once.
+    """
+    n = len(a)
+    arr = np.asarray(a, dtype=np.int64)
+    reach = np.maximum(np.searchsorted(arr, arr + delay, side="left"),
+                       np.arange(1, n + 1)).tolist()
+    after_set = [None] * n
+    after_none = [None] * n
+    next_rise = next_fall = n
+    for m in range(n - 1, -1, -1):
+        after_none[m] = after_set[next_rise] if next_rise < n else None
+        j = reach[m]
+        if next_fall < j:
+            after_set[m] = after_none[next_fall]
+        elif j < n:
+            after_set[m] = after_set[j] if rise[j] else after_none[j]
+        else:
+            after_set[m] = a[m] + delay
+        if rise[m]:
+            next_rise = m
+        if fall[m]:
+            next_fall = m
+    return after_set, after_none
+
+
 def summarize_segment(delay: int):
-    """Per-segment table of exit deadlines by entry point (runs on executors)."""
+    """Per-segment table of exit deadlines by entry point (runs on executors).
+
+    An entering deadline that fires at row ``k`` (or no entering deadline,
+    ``k = 0``) leaves no deadline before row ``k`` is applied, so the exit is
+    ``after_set[k]`` when row ``k`` rises and ``after_none[k]`` otherwise.
+    """
 
     def run(key, pdf):
         _, a, rise, fall = _sorted_arrays(pdf)
@@ -100,26 +140,8 @@ def summarize_segment(delay: int):
         ff = next((i for i, f in enumerate(fall) if f), n)
         limit = bisect_left(a, a[0] + delay)
         k_max = min(limit, ff, n - 1)
-        # Trajectory of the deadline after each row when entering with none.
-        traj = [None] * n
-        d = None
-        for i in range(n):
-            _, d = _step(d, a[i], rise[i], fall[i], delay)
-            traj[i] = d
-        exits = [traj[-1]]
-        # Entering at row k (an entry deadline fired there): fold from k with no
-        # deadline until the trajectory meets the previous one; from there on
-        # they agree.
-        for k in range(1, k_max + 1):
-            d = None
-            merged = False
-            for i in range(k, n):
-                _, d = _step(d, a[i], rise[i], fall[i], delay)
-                if d == traj[i]:
-                    merged = True
-                    break
-                traj[i] = d
-            exits.append(traj[-1] if merged else d)
+        after_set, after_none = exit_deadlines(a, rise, fall, delay)
+        exits = [after_set[k] if rise[k] else after_none[k] for k in range(k_max + 1)]
         return pd.DataFrame({
             "id": [key[0]], BUCKET: [key[1]], "has_fall": [ff < n],
             "cand_a": [a[:k_max + 1]], "cand_exit": [exits],

@@ -93,3 +93,31 @@ def test_hot_and_cold_keys_mixed(spark):
     assert sorted_rows(alerts.rising_alerts(df, layout), ["id", "alert_ms"]) == exp_alerts
     trace = {r.seq: (r.fired_ms, r.deadline_ms) for r in alerts.alert_deadlines(df, layout).collect()}
     assert trace == exp_trace
+
+
+def brute_exit(a, rise, fall, start, d, delay):
+    """Fold rows ``start..`` from deadline ``d`` and return the one pending at the end."""
+    for i in range(start, len(a)):
+        _, d = alerts._step(d, a[i], rise[i], fall[i], delay)
+    return d
+
+
+def test_exit_tables_match_a_fold_from_every_row():
+    rnd = random.Random(5)
+    for case in range(300):
+        n = rnd.randint(1, 60)
+        steps = [0, 1, 499, 500, 1000, 2000] if case % 3 else [0, 1700, 2500]
+        a, t = [], 0
+        for _ in range(n):
+            t += rnd.choice(steps)
+            a.append(t)
+        if case % 4 == 0:  # rising only: deadline chains that never merge
+            rise, fall = [True] * n, [False] * n
+        else:
+            moves = [rnd.choice([1, 0, -1]) for _ in range(n)]
+            rise, fall = [m > 0 for m in moves], [m < 0 for m in moves]
+        delay = rnd.choice([0, 1000, 5000])
+        after_set, after_none = alerts.exit_deadlines(a, rise, fall, delay)
+        for m in range(n):
+            assert after_set[m] == brute_exit(a, rise, fall, m + 1, a[m] + delay, delay)
+            assert after_none[m] == brute_exit(a, rise, fall, m + 1, None, delay)
