@@ -1,9 +1,10 @@
 """Session settings and shared working folders.
 
 Jobs that cut lineage or keep streaming state write under the folder named by
-``spark.checkpoint.dir``.  On a cluster that setting points at shared storage;
-when it is unset (a laptop or a test run) a private folder is created once and
-recorded in the session so later calls agree.
+``spark.checkpoint.dir``.  On a cluster that setting must point at shared
+storage, and a job fails fast when it is missing.  Only a local-mode session (a
+laptop or a test run) may leave it unset; then a private folder is created once
+and recorded in the session so later calls agree.
 """
 
 from __future__ import annotations
@@ -48,13 +49,17 @@ def apply_defaults(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, streaming state and intermediate tables.
 
-    Reads ``spark.checkpoint.dir``; only when it is unset does it create a
-    private folder and store it in the session (and the SparkContext).
+    Reads ``spark.checkpoint.dir``.  When it is unset on a local-mode session a
+    private folder is created and stored in the session (and the SparkContext);
+    on a cluster, where executors cannot share a machine-local folder, the
+    missing setting is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="sensorflow-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:

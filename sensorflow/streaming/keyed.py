@@ -125,9 +125,9 @@ def count_window_state(size: int, slide: int, full_only: bool):
     return run
 
 
-def _alert_rows(key, pdf, state_tuple, delay, watermark, monitor):
+def _alert_rows(pdf, state_tuple, delay, watermark):
     prev, d, last_seq = state_tuple
-    alerts, main = [], []
+    alerts = []
     for seq, a, t in zip(pdf["seq"].tolist(), pdf["arrival_ms"].tolist(), pdf["temperature"].tolist()):
         if d is not None and d <= a:
             alerts.append(d)
@@ -139,37 +139,42 @@ def _alert_rows(key, pdf, state_tuple, delay, watermark, monitor):
             d = None
         prev = t
         last_seq = seq
-        if monitor:
-            main.append((seq, t))
     if d is not None and watermark is not None and d < watermark:
         alerts.append(d)
         d = None
-    return (prev, d, last_seq), alerts, main
+    return (prev, d, last_seq), alerts
 
 
-def _emit(key, alerts, main, monitor, freezing_below):
+def _emit(key, alerts, pdf, monitor, freezing_below):
     name = key[0]
+    if alerts:
+        alert_rows = pd.DataFrame({"id": name, "alert_ms": pd.array(alerts, dtype="Int64"),
+                                   "message": name + ALERT_SUFFIX})
     if not monitor:
         if alerts:
-            yield pd.DataFrame({"id": name, "alert_ms": alerts,
-                                "message": name + ALERT_SUFFIX})
+            yield alert_rows
         return
-    channel, seqs, ids, temps, alert_ms, message = [], [], [], [], [], []
-    for seq, t in main:
-        channel.append("main"); seqs.append(seq); ids.append(name)
-        temps.append(t); alert_ms.append(None); message.append(None)
-        if t < freezing_below:
-            channel.append("side"); seqs.append(seq); ids.append(None)
-            temps.append(None); alert_ms.append(None); message.append("Freezing warning")
-    for d in alerts:
-        channel.append("alert"); seqs.append(None); ids.append(name)
-        temps.append(None); alert_ms.append(d); message.append(name + ALERT_SUFFIX)
-    if channel:
-        # Typed columns: 64-bit ids must not pass through floating point.
+    # Main and side rows are plain projections of the batch's fresh readings;
+    # typed columns keep 64-bit ids out of floating point.
+    parts = []
+    if pdf is not None:
+        seq = pd.array(pdf["seq"].to_numpy(dtype="int64"), dtype="Int64")
+        temp = pd.array(pdf["temperature"].to_numpy(dtype="float64"), dtype="Float64")
+        parts.append(pd.DataFrame({"channel": "main", "seq": seq, "id": name, "temperature": temp}))
+        cold = (pdf["temperature"] < freezing_below).to_numpy()
+        if cold.any():
+            parts.append(pd.DataFrame({"channel": "side", "seq": seq[cold],
+                                       "message": "Freezing warning"}))
+    if alerts:
+        parts.append(alert_rows.assign(channel="alert"))
+    if parts:
+        out = pd.concat(parts, ignore_index=True).reindex(columns=MONITOR_OUT.fieldNames())
         yield pd.DataFrame({
-            "channel": channel, "seq": pd.array(seqs, dtype="Int64"), "id": ids,
-            "temperature": pd.array(temps, dtype="Float64"),
-            "alert_ms": pd.array(alert_ms, dtype="Int64"), "message": message,
+            "channel": out["channel"], "seq": out["seq"].astype("Int64"),
+            "id": out["id"].astype(object).where(out["id"].notna(), None),
+            "temperature": out["temperature"].astype("Float64"),
+            "alert_ms": out["alert_ms"].astype("Int64"),
+            "message": out["message"].astype(object).where(out["message"].notna(), None),
         })
 
 
@@ -182,17 +187,17 @@ def alert_state(delay: int = DEFAULT_DELAY_MS, initial: float = 0.0, monitor: bo
         if state.hasTimedOut:
             prev, d, last_seq = current
             state.update((prev, None, last_seq))
-            yield from _emit(key, [d] if d is not None else [], [], monitor, freezing_below)
+            yield from _emit(key, [d] if d is not None else [], None, monitor, freezing_below)
             return
         pdf = _fresh_rows(pdfs, current[2])
         if pdf is None:
             return
         watermark = state.getCurrentWatermarkMs()
-        new_state, alerts, main = _alert_rows(key, pdf, current, delay, watermark, monitor)
+        new_state, alerts = _alert_rows(pdf, current, delay, watermark)
         state.update(new_state)
         if new_state[1] is not None:
             state.setTimeoutTimestamp(new_state[1])
-        yield from _emit(key, alerts, main, monitor, freezing_below)
+        yield from _emit(key, alerts, pdf, monitor, freezing_below)
 
     return run
 
