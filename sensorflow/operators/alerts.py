@@ -51,6 +51,8 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField(BUCKET, T.LongType()),
     T.StructField("has_fall", T.BooleanType()),
+    T.StructField("fixed", T.BooleanType()),
+    T.StructField("fixed_exit", T.LongType()),
     T.StructField("cand_a", T.ArrayType(T.LongType())),
     T.StructField("cand_exit", T.ArrayType(T.LongType())),
 ])
@@ -132,6 +134,12 @@ def summarize_segment(delay: int):
     An entering deadline that fires at row ``k`` (or no entering deadline,
     ``k = 0``) leaves no deadline before row ``k`` is applied, so the exit is
     ``after_set[k]`` when row ``k`` rises and ``after_none[k]`` otherwise.
+
+    Most segments are *fixed*: every entry point gives the same exit and an
+    entering deadline cannot stay pending to the end (something falls, or a
+    reading lies ``delay`` past the first one).  Those ship one scalar and no
+    arrays, so a hot sensor's stitch holds arrays only for segments whose exit
+    really depends on the entering deadline.
     """
 
     def run(key, pdf):
@@ -142,9 +150,11 @@ def summarize_segment(delay: int):
         k_max = min(limit, ff, n - 1)
         after_set, after_none = exit_deadlines(a, rise, fall, delay)
         exits = [after_set[k] if rise[k] else after_none[k] for k in range(k_max + 1)]
+        fixed = (ff < n or k_max < n - 1) and all(e == exits[0] for e in exits)
         return pd.DataFrame({
-            "id": [key[0]], BUCKET: [key[1]], "has_fall": [ff < n],
-            "cand_a": [a[:k_max + 1]], "cand_exit": [exits],
+            "id": [key[0]], BUCKET: [key[1]], "has_fall": [ff < n], "fixed": [fixed],
+            "fixed_exit": pd.array([exits[0] if fixed else None], dtype="Int64"),
+            "cand_a": [[] if fixed else a[:k_max + 1]], "cand_exit": [[] if fixed else exits],
         })
 
     return run
@@ -155,8 +165,12 @@ def stitch_segments(key, pdf):
     pdf = pdf.sort_values(BUCKET, kind="stable")
     d = None
     d_in = []
-    for has_fall, cand_a, cand_exit in zip(pdf["has_fall"], pdf["cand_a"], pdf["cand_exit"]):
+    for has_fall, fixed, fixed_exit, cand_a, cand_exit in zip(
+            pdf["has_fall"], pdf["fixed"], pdf["fixed_exit"], pdf["cand_a"], pdf["cand_exit"]):
         d_in.append(d)
+        if fixed:
+            d = None if pd.isna(fixed_exit) else int(fixed_exit)
+            continue
         cand_a = list(cand_a)
         cand_exit = [None if pd.isna(x) else int(x) for x in cand_exit]
         if d is None:

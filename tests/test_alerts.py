@@ -121,3 +121,39 @@ def test_exit_tables_match_a_fold_from_every_row():
         for m in range(n):
             assert after_set[m] == brute_exit(a, rise, fall, m + 1, a[m] + delay, delay)
             assert after_none[m] == brute_exit(a, rise, fall, m + 1, None, delay)
+
+
+def test_stitched_entry_deadlines_match_a_fold():
+    import pandas as pd
+
+    from sensorflow.operators.sequence import BUCKET
+
+    rnd = random.Random(13)
+    kinds = set()
+    for case in range(200):
+        n = rnd.randint(2, 120)
+        a, t, temps = [], 0, []
+        for _ in range(n):
+            t += rnd.choice([0, 300, 1200, 2600] if case % 2 else [0, 2000, 5000, 7000])
+            a.append(t)
+            temps.append(float(rnd.randint(0, 3)) if case % 5 else float(len(temps)))
+        prev = [0.0, *temps[:-1]]
+        cuts = sorted(rnd.sample(range(1, n), rnd.randint(0, min(8, n - 1))))
+        bounds = list(zip([0, *cuts], [*cuts, n]))
+        summaries = []
+        for b, (lo, hi) in enumerate(bounds):
+            pdf = pd.DataFrame({"seq": range(lo, hi), "arrival_ms": a[lo:hi],
+                                "temperature": temps[lo:hi], "prev_value": prev[lo:hi]})
+            summaries.append(alerts.summarize_segment(5000)(("k", b), pdf))
+        summary = pd.concat(summaries, ignore_index=True)
+        kinds.update(summary["fixed"].tolist())
+        entry = alerts.stitch_segments(("k",), summary)
+        d, expected = None, []
+        for i in range(n):
+            if i in [lo for lo, _ in bounds]:
+                expected.append(d)
+            _, d = alerts._step(d, a[i], temps[i] > prev[i], temps[i] < prev[i], 5000)
+        got = [None if pd.isna(x) else int(x) for x in entry["d_in"]]
+        assert entry[BUCKET].tolist() == list(range(len(bounds)))
+        assert got == expected, case
+    assert kinds == {True, False}
