@@ -16,11 +16,13 @@ segments of bounded size (``sensorflow.operators.sequence``):
 
 * **summarize** (per segment): rise/fall is known from the two-level previous
   value, so the only state crossing a segment boundary is the pending
-  deadline.  An entering deadline ``d_in`` matters only until the first reading
-  at or after it, or the first fall; since arrivals never decrease,
-  ``d_in <= first arrival + delay``.  The segment's exit deadline is therefore
-  tabulated for the readings in its first ``delay`` ms (up to the first fall),
-  all from one backward pass (``exit_deadlines``).
+  deadline.  An entering deadline ``d_in`` is at most the sensor's largest
+  earlier arrival plus ``delay`` (a small per-segment aggregate); it matters
+  only until the first reading at or after it (always a new running maximum
+  of arrival time) or the first fall.  The segment's exit deadline is
+  therefore tabulated for those running-maximum readings up to the bound,
+  all from one backward pass (``exit_deadlines``).  No order of arrival
+  times is assumed.
 * **stitch** (per sensor, over its small segment summaries in order): resolve
   each segment's entering deadline.
 * **replay** (per segment): rerun the fold from the resolved entry state and
@@ -29,11 +31,11 @@ segments of bounded size (``sensorflow.operators.sequence``):
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,9 +52,10 @@ DEFAULT_DELAY_MS = 5000
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField(BUCKET, T.LongType()),
-    T.StructField("has_fall", T.BooleanType()),
     T.StructField("fixed", T.BooleanType()),
-    T.StructField("fixed_exit", T.LongType()),
+    T.StructField("none_exit", T.LongType()),
+    T.StructField("has_fall", T.BooleanType()),
+    T.StructField("fall_exit", T.LongType()),
     T.StructField("cand_a", T.ArrayType(T.LongType())),
     T.StructField("cand_exit", T.ArrayType(T.LongType())),
 ])
@@ -94,6 +97,31 @@ def _sorted_arrays(pdf):
             (temp > prev).tolist(), (temp < prev).tolist())
 
 
+def next_reaching(a, delay):
+    """For each row ``m``, the first later row ``j`` with ``a[j] >= a[m] + delay`` (else ``n``).
+
+    Sorted arrivals take a binary search; otherwise a right-to-left pass keeps
+    the chain of later running maxima and searches it, O(n log n) either way.
+    """
+    n = len(a)
+    arr = np.asarray(a, dtype=np.int64)
+    if n < 2 or bool(np.all(arr[1:] >= arr[:-1])):
+        return np.maximum(np.searchsorted(arr, arr + delay, side="left"),
+                          np.arange(1, n + 1)).tolist()
+    out = [n] * n
+    chain, neg = [], []  # indices of a[m+1:]'s running maxima; -value ascends along the list
+    for m in range(n - 1, -1, -1):
+        p = bisect_right(neg, -(a[m] + delay))
+        if p:
+            out[m] = chain[p - 1]
+        while neg and -neg[-1] <= a[m]:
+            neg.pop()
+            chain.pop()
+        neg.append(-a[m])
+        chain.append(m)
+    return out
+
+
 def exit_deadlines(a, rise, fall, delay):
     """Segment exit deadline for each row at which the state is reset.
 
@@ -101,14 +129,12 @@ def exit_deadlines(a, rise, fall, delay):
     row when, just after row ``m``, the deadline ``a[m] + delay`` is pending,
     or no deadline is.  The state after a row where a deadline fires depends
     on that row alone, so both tables fill from the last row back, each entry
-    taking the first later event: the first row the deadline reaches (arrivals
-    never decrease, so a binary search) or the next fall, and for no deadline
-    the next rise.  O(n log n) for every entry point at once.
+    taking the first later event: the first row the deadline reaches
+    (``next_reaching``) or the next fall, and for no deadline the next rise.
+    O(n log n) for every entry point at once.
     """
     n = len(a)
-    arr = np.asarray(a, dtype=np.int64)
-    reach = np.maximum(np.searchsorted(arr, arr + delay, side="left"),
-                       np.arange(1, n + 1)).tolist()
+    reach = next_reaching(a, delay)
     after_set = [None] * n
     after_none = [None] * n
     next_rise = next_fall = n
@@ -129,58 +155,78 @@ def exit_deadlines(a, rise, fall, delay):
 
 
 def summarize_segment(delay: int):
-    """Per-segment table of exit deadlines by entry point (runs on executors).
-
-    An entering deadline that fires at row ``k`` (or no entering deadline,
-    ``k = 0``) leaves no deadline before row ``k`` is applied, so the exit is
-    ``after_set[k]`` when row ``k`` rises and ``after_none[k]`` otherwise.
-
-    Most segments are *fixed*: every entry point gives the same exit and an
-    entering deadline cannot stay pending to the end (something falls, or a
-    reading lies ``delay`` past the first one).  Those ship one scalar and no
-    arrays, so a hot sensor's stitch holds arrays only for segments whose exit
-    really depends on the entering deadline.
+    """Per-segment table of exit deadlines by entering deadline (runs on executors).
+
+    An entering deadline ``d`` first fires at the first reading with arrival
+    ``>= d``, which is a running maximum of arrival time; after it fires no
+    deadline is pending before that row is applied, so the exit is
+    ``after_set[k]`` when row ``k`` rises and ``after_none[k]`` otherwise.  A
+    fall before that row clears ``d`` (exit ``after_none[fall]``), and with
+    neither ``d`` stays pending.  ``prior_max`` (the sensor's largest earlier
+    arrival) bounds ``d`` by ``prior_max + delay``, so the table stops at the
+    first running maximum past that bound; the first segment of a sensor has
+    no entering deadline at all.
+
+    Most segments are *fixed*: every entering deadline gives the same exit.
+    Those ship one scalar and no arrays, so a hot sensor's stitch holds arrays
+    only for segments whose exit really depends on the entering deadline.
     """
 
     def run(key, pdf):
-        _, a, rise, fall = _sorted_arrays(pdf)
+        pdf, a, rise, fall = _sorted_arrays(pdf)
         n = len(a)
+        prior = pdf["prior_max"].iloc[0]
         ff = next((i for i, f in enumerate(fall) if f), n)
-        limit = bisect_left(a, a[0] + delay)
-        k_max = min(limit, ff, n - 1)
         after_set, after_none = exit_deadlines(a, rise, fall, delay)
-        exits = [after_set[k] if rise[k] else after_none[k] for k in range(k_max + 1)]
-        fixed = (ff < n or k_max < n - 1) and all(e == exits[0] for e in exits)
+
+        def exit_at(k):
+            return after_set[k] if rise[k] else after_none[k]
+
+        none_exit = exit_at(0)
+        fall_exit = after_none[ff] if ff < n else None
+        cand_a, cand_exit, covers = [], [], True
+        if not pd.isna(prior):
+            arr = np.asarray(a[:min(ff, n - 1) + 1], dtype=np.int64)
+            running = np.maximum.accumulate(arr)
+            records = np.flatnonzero(np.concatenate([[True], arr[1:] > running[:-1]]))
+            stop = int(np.searchsorted(arr[records], int(prior) + delay, side="left"))
+            covers = stop < len(records)
+            records = records[:stop + 1].tolist()
+            cand_a = [a[k] for k in records]
+            cand_exit = [exit_at(k) for k in records]
+        fixed = (all(e == none_exit for e in cand_exit)
+                 and (covers or (ff < n and fall_exit == none_exit)))
         return pd.DataFrame({
-            "id": [key[0]], BUCKET: [key[1]], "has_fall": [ff < n], "fixed": [fixed],
-            "fixed_exit": pd.array([exits[0] if fixed else None], dtype="Int64"),
-            "cand_a": [[] if fixed else a[:k_max + 1]], "cand_exit": [[] if fixed else exits],
+            "id": [key[0]], BUCKET: [key[1]], "fixed": [fixed],
+            "none_exit": pd.array([none_exit], dtype="Int64"), "has_fall": [ff < n],
+            "fall_exit": pd.array([fall_exit], dtype="Int64"),
+            "cand_a": [[] if fixed else cand_a], "cand_exit": [[] if fixed else cand_exit],
         })
 
     return run
 
 
+def _opt_int(x):
+    return None if pd.isna(x) else int(x)
+
+
 def stitch_segments(key, pdf):
     """Resolve each segment's entering deadline for one sensor."""
     pdf = pdf.sort_values(BUCKET, kind="stable")
     d = None
     d_in = []
-    for has_fall, fixed, fixed_exit, cand_a, cand_exit in zip(
-            pdf["has_fall"], pdf["fixed"], pdf["fixed_exit"], pdf["cand_a"], pdf["cand_exit"]):
+    for fixed, none_exit, has_fall, fall_exit, cand_a, cand_exit in zip(
+            pdf["fixed"], pdf["none_exit"], pdf["has_fall"], pdf["fall_exit"],
+            pdf["cand_a"], pdf["cand_exit"]):
         d_in.append(d)
-        if fixed:
-            d = None if pd.isna(fixed_exit) else int(fixed_exit)
-            continue
-        cand_a = list(cand_a)
-        cand_exit = [None if pd.isna(x) else int(x) for x in cand_exit]
-        if d is None:
-            d = cand_exit[0]
+        if fixed or d is None:
+            d = _opt_int(none_exit)
             continue
-        j = bisect_left(cand_a, d)
+        j = bisect_left(list(cand_a), d)
         if j < len(cand_a):
-            d = cand_exit[j]
+            d = _opt_int(cand_exit[j])
         elif has_fall:
-            d = cand_exit[-1]
+            d = _opt_int(fall_exit)
         # else: no reading reached the deadline and nothing fell - it stays pending.
     is_last = [False] * len(pdf)
     is_last[-1] = True
@@ -230,9 +276,17 @@ def deadline_trace(readings: DataFrame, layout: SeqLayout, delay_ms: int = DEFAU
     keyed = keyed.select("id", BUCKET, "seq", "arrival_ms", "temperature", "prev_value")
     # Only hot sensors have several segments; the others enter with no deadline.
     hot = keyed.filter(F.col(BUCKET) != COLD)
-    summary = hot.groupBy("id", BUCKET).applyInPandas(summarize_segment(delay_ms), SUMMARY_SCHEMA)
+    small = 0 <= layout.summary_bound() <= MAX_BROADCAST_ROWS
+    # Largest arrival in the sensor's earlier segments: bounds the entering deadline.
+    earlier = Window.partitionBy("id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prior = (hot.groupBy("id", BUCKET).agg(F.max("arrival_ms").alias("__amax"))
+             .select("id", BUCKET, F.max("__amax").over(earlier).alias("prior_max")))
+    if small:
+        prior = F.broadcast(prior)
+    summary = (hot.join(prior, ["id", BUCKET], "left")
+               .groupBy("id", BUCKET).applyInPandas(summarize_segment(delay_ms), SUMMARY_SCHEMA))
     entry = summary.groupBy("id").applyInPandas(stitch_segments, ENTRY_SCHEMA)
-    if 0 <= layout.summary_bound() <= MAX_BROADCAST_ROWS:
+    if small:
         entry = F.broadcast(entry)
     segments = (keyed.join(entry, ["id", BUCKET], "left")
                 .withColumn("is_last", F.coalesce(F.col("is_last"), F.lit(True))))

@@ -107,6 +107,8 @@ def test_exit_tables_match_a_fold_from_every_row():
     for case in range(300):
         n = rnd.randint(1, 60)
         steps = [0, 1, 499, 500, 1000, 2000] if case % 3 else [0, 1700, 2500]
+        if case % 5 == 1:  # arrivals that sometimes go backwards
+            steps = [-3000, -500, 0, 700, 2500, 6000]
         a, t = [], 0
         for _ in range(n):
             t += rnd.choice(steps)
@@ -133,8 +135,11 @@ def test_stitched_entry_deadlines_match_a_fold():
     for case in range(200):
         n = rnd.randint(2, 120)
         a, t, temps = [], 0, []
+        steps = [0, 300, 1200, 2600] if case % 2 else [0, 2000, 5000, 7000]
+        if case % 3 == 0:  # arrivals that sometimes go backwards
+            steps = [-6000, -800, 0, 900, 3000, 5000]
         for _ in range(n):
-            t += rnd.choice([0, 300, 1200, 2600] if case % 2 else [0, 2000, 5000, 7000])
+            t += rnd.choice(steps)
             a.append(t)
             temps.append(float(rnd.randint(0, 3)) if case % 5 else float(len(temps)))
         prev = [0.0, *temps[:-1]]
@@ -142,8 +147,10 @@ def test_stitched_entry_deadlines_match_a_fold():
         bounds = list(zip([0, *cuts], [*cuts, n]))
         summaries = []
         for b, (lo, hi) in enumerate(bounds):
+            prior = max(a[:lo]) if lo else float("nan")
             pdf = pd.DataFrame({"seq": range(lo, hi), "arrival_ms": a[lo:hi],
-                                "temperature": temps[lo:hi], "prev_value": prev[lo:hi]})
+                                "temperature": temps[lo:hi], "prev_value": prev[lo:hi],
+                                "prior_max": prior})
             summaries.append(alerts.summarize_segment(5000)(("k", b), pdf))
         summary = pd.concat(summaries, ignore_index=True)
         kinds.update(summary["fixed"].tolist())
@@ -157,3 +164,25 @@ def test_stitched_entry_deadlines_match_a_fold():
         assert entry[BUCKET].tolist() == list(range(len(bounds)))
         assert got == expected, case
     assert kinds == {True, False}
+
+
+def test_segmented_fold_with_arrivals_out_of_order(spark):
+    rnd = random.Random(31)
+    rows, a, level = [], 50_000, 0.0
+    for seq in range(1, 1200):
+        a = max(0, a + rnd.choice([-9000, -4000, -600, 0, 300, 1200, 2600, 5000]))
+        sid = "hot" if rnd.random() < 0.7 else "cold"
+        if sid == "hot" and seq < 600:  # rising or flat only: deadlines cross segments
+            level += rnd.choice([0.0, 1.0])
+            temp = level
+        else:
+            temp = float(rnd.randint(0, 4))
+        rows.append((seq, sid, 0, temp, a))
+    df = readings_df(spark, rows)
+    exp_alerts, exp_trace = fold(rows)
+    for per_bucket in (6, 50):
+        layout = plan_layout(df, rows_per_bucket=per_bucket, min_buckets=1)
+        got = sorted_rows(alerts.rising_alerts(df, layout), ["id", "alert_ms"])
+        assert got == exp_alerts, per_bucket
+        trace = {r.seq: (r.fired_ms, r.deadline_ms) for r in alerts.alert_deadlines(df, layout).collect()}
+        assert trace == exp_trace, per_bucket
