@@ -4,7 +4,7 @@ Jobs that cut lineage or keep streaming state write under the folder named by
 ``spark.checkpoint.dir``.  On a cluster that setting must point at shared
 storage, and a job fails fast when it is missing.  Only a local-mode session (a
 laptop or a test run) may leave it unset; then a private folder is created once
-and recorded in the session so later calls agree.
+per application.
 """
 
 from __future__ import annotations
@@ -46,11 +46,24 @@ def apply_defaults(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Private folders by application id: a running session refuses to take the setting itself.
+_private_roots: dict[str, str] = {}
+
+
+def _private_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder on storage shared by all executors")
+    if context.applicationId not in _private_roots:
+        _private_roots[context.applicationId] = tempfile.mkdtemp(prefix="sensorflow-")
+    return _private_roots[context.applicationId]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, streaming state and intermediate tables.
 
     Reads ``spark.checkpoint.dir``.  When it is unset on a local-mode session a
-    private folder is created and stored in the session (and the SparkContext);
+    private folder is created once per application;
     on a cluster, where executors cannot share a machine-local folder, the
     missing setting is an error.
     """
@@ -58,10 +71,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on storage shared by all executors")
-        root = tempfile.mkdtemp(prefix="sensorflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = _private_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root

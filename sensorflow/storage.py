@@ -26,3 +26,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove ``path`` with all it holds; callers pass only paths that they created themselves."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
