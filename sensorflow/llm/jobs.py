@@ -35,19 +35,14 @@ def fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
-def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of every labelled document; the labels are few and narrow."""
-    return (read_table(spark, folder, "documents").select("doc_id", "text")
-            .join(read_table(spark, folder, "labels"), "doc_id"))
-
-
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licences declared in documents, by their sentences."""
     return scan_licences(read_table(spark, folder, "documents"))
 
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
-    return fit_quality(_labelled(spark, folder).filter(fold(3) != 1))
+    return fit_quality(read_table(spark, folder, "documents"),
+                       read_table(spark, folder, "labels").filter(fold(3) != 1))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +63,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    return fit_toxicity(_labelled(spark, folder).filter(fold(5) != 0))
+    return fit_toxicity(read_table(spark, folder, "documents"),
+                        read_table(spark, folder, "labels").filter(fold(5) != 0))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

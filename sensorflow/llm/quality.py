@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import log
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -17,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.llm.tables import WorkTables
+from sensorflow.llm.tables import WorkTables, labelled_sample
 from sensorflow.llm.text import whole
 
 # A condition: statistic, threshold, and whether the statistic lies above it.
@@ -59,17 +60,16 @@ class QualityModel:
         return 1 / (1 + F.exp(-reduce(Column.__add__, terms, F.lit(self.bias))))
 
 
-def fit_quality(labelled: DataFrame, label_col: str = "quality", text_col: str = "text", sample_rows: int = 20_000,
-                trees: int = 20, depth: int = 3, penalty: float = 0.002) -> QualityModel:
-    """Learn the rules from at most about ``sample_rows`` labelled texts, drawn at random.
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
+                text_col: str = "text", sample_rows: int = 20_000, trees: int = 20, depth: int = 3,
+                penalty: float = 0.002) -> QualityModel:
+    """Learn the rules from at most about ``sample_rows`` labelled documents, drawn at random.
 
-    Rows with a null label are left out.  With labels of one kind only, or none, the model has no
-    rules and scores every text with the smoothed share of good ones.
+    Null labels are left out.  With labels of one kind only, or none, the model has no rules and scores
+    every text with the smoothed share of good ones.
     """
-    tables = WorkTables(labelled.sparkSession, "quality")
-    rows = labelled.filter(F.col(label_col).isNotNull())
-    sample = rows.sample(fraction=min(1.0, sample_rows / max(1, rows.count())), seed=1).select(
-        whole(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
+    tables = WorkTables(docs.sparkSession, "quality")
+    sample = labelled_sample(tables, docs, labels, id_col, text_col, label_col, sample_rows)
     sample, names = with_statistics(sample)
     sample = tables.keep(sample.repartition(8), "statistics")
     n, good = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
@@ -92,8 +92,6 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
 
 def _logit(p: float) -> float:
-    from math import log
-
     return log(p / (1 - p))
 
 

@@ -44,3 +44,16 @@ def join_sized(big: DataFrame, small: DataFrame, on: Column | list[str], how: st
     The shuffled form leaves a hot key to the engine's skew handling, which splits it over tasks.
     """
     return big.join(F.broadcast(small) if small.count() <= max_rows else small, on, how)
+
+
+def labelled_sample(tables: WorkTables, docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
+                    label_col: str, rows: int) -> DataFrame:
+    """``(text, label)`` of at most about ``rows`` documents, drawn at random from the labelled ones.
+
+    The labels are drawn first, so that only the texts in the sample leave the scan.
+    """
+    known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+    drawn = tables.keep(known.sample(min(1.0, rows / max(1, known.count())), seed=1), "labels")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return join_sized(texts, drawn, ["id"], "inner").select("text", "label")

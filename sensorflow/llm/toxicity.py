@@ -25,8 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.executor import ship_by_value
-from sensorflow.llm.tables import WorkTables
-from sensorflow.llm.text import whole
+from sensorflow.llm.tables import WorkTables, labelled_sample
 
 ship_by_value(__name__)
 
@@ -121,18 +120,15 @@ class Grammar:
         return 2 * ("I" not in seen) + ("A" in seen)
 
 
-def fit_toxicity(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text",
-                 sample_rows: int = 20_000) -> ToxicityModel:
-    """Learn stems and weights from at most about ``sample_rows`` labelled texts, drawn at random.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic",
+                 text_col: str = "text", sample_rows: int = 20_000) -> ToxicityModel:
+    """Learn stems and weights from at most about ``sample_rows`` labelled documents, drawn at random.
 
-    Rows with a null label are left out.  With labels of one kind only, or none, the built-in word
-    lists and weights stay.
+    Null labels are left out.  With labels of one kind only, or none, the built-in word lists and weights
+    stay.
     """
-    tables = WorkTables(labelled.sparkSession, "toxicity")
-    rows = labelled.filter(F.col(label_col).isNotNull())
-    sample = tables.keep(
-        rows.sample(fraction=min(1.0, sample_rows / max(1, rows.count())), seed=1).repartition(12)
-        .select(whole(text_col).alias("text"), F.col(label_col).cast("double").alias("label")), "sample")
+    tables = WorkTables(docs.sparkSession, "toxicity")
+    sample = tables.keep(labelled_sample(tables, docs, labels, id_col, text_col, label_col, sample_rows), "sample")
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if toxic in (0, n):
         return ToxicityModel()
