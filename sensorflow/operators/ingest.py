@@ -113,8 +113,8 @@ def ingest_feed(lines: DataFrame, readings_path: str, rejects_path: str,
 
 
 def topic_value_text(value: Column) -> Column:
-    """A topic record's value decoded as UTF-8 text."""
-    return F.decode(value, "UTF-8")
+    """A topic record's value as UTF-8 text; malformed bytes become U+FFFD."""
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def parsed_topic(records: DataFrame) -> DataFrame:

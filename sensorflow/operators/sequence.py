@@ -129,21 +129,25 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def tag_segments(rows: DataFrame, layout: SeqLayout, key: str, seq: str = "seq") -> DataFrame:
-    """Add ``__bucket``: the ``seq`` bucket for hot keys, ``-1`` for all others."""
+    """Add ``__bucket``: the ``seq`` bucket for hot keys, ``-1`` for all others.
+
+    Rows without a key are rejected lines, of which there may be many; each gets a bucket of its own.
+    """
     bucket = layout.bucket(F.col(seq))
+    cold = F.when(F.col(key).isNull(), F.col(seq)).otherwise(F.lit(COLD)).cast("bigint")
     if layout.hot is None:
         return rows.withColumn(BUCKET, bucket)
     if not layout.hot:
-        return rows.withColumn(BUCKET, F.lit(COLD).cast("bigint"))
+        return rows.withColumn(BUCKET, cold)
     if len(layout.hot) <= MAX_INLINE_KEYS:
         is_hot = F.col(key).isin(list(layout.hot))
-        return rows.withColumn(BUCKET, F.when(is_hot, bucket).otherwise(F.lit(COLD)).cast("bigint"))
+        return rows.withColumn(BUCKET, F.when(is_hot, bucket).otherwise(cold).cast("bigint"))
     spark = rows.sparkSession
     hot = spark.createDataFrame([(k, True) for k in layout.hot],
                                 f"{key} {rows.schema[key].dataType.simpleString()}, __hot boolean")
     # The list is bounded by count / rows_per_bucket (see plan_layout).
     return (rows.join(F.broadcast(hot), key, "left")
-            .withColumn(BUCKET, F.when(F.col("__hot"), bucket).otherwise(F.lit(COLD)).cast("bigint"))
+            .withColumn(BUCKET, F.when(F.col("__hot"), bucket).otherwise(cold).cast("bigint"))
             .drop("__hot"))
 
 

@@ -97,17 +97,3 @@ def read_temperatures(spark: SparkSession, path: str) -> DataFrame:
 def read_hash_entries(spark: SparkSession, path: str) -> DataFrame:
     """Current entries of the key-value store: ``hash, field, value``."""
     return spark.read.schema(HASH_SCHEMA).parquet(path)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores over all cores before heavy parsing.
-
-    A large input arrives as many files and row groups and is already read in
-    parallel; a small one may be a single row group, which Spark cannot split,
-    so every line would be parsed by one task.  Only then is the scan
-    redistributed (round robin) across the default parallelism.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -58,12 +58,13 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def run_until_drained(writer: DataStreamWriter, timeout_s: float = 900) -> None:
-    """Process everything available now, then stop; raise if the query failed."""
+def run_until_drained(writer: DataStreamWriter, timeout_s: float | None = None) -> None:
+    """Process everything available now, then stop; raise if the query failed or ``timeout_s`` passed."""
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
     finally:
         if query.isActive:
@@ -113,15 +114,18 @@ class _IngestBatch:
 
 
 def ingest_job(lines: DataFrame, out_root: str, checkpoint: str, fail_fast: bool = False,
-               dedupe_horizon: str = "10 minutes") -> DataStreamWriter:
+               dedupe_horizon: str | None = None) -> DataStreamWriter:
     """Typed readings and quarantined lines from a feed stream.
 
-    A redelivered line repeats its arrival time, so de-duplicating on
-    ``line_id`` within an arrival-time watermark keeps state bounded and still
-    drops every copy: a copy older than the watermark is discarded as late.
+    Every ``line_id`` seen is remembered, so a copy is dropped however late it comes.  A feed whose lines
+    are never delivered later than ``dedupe_horizon`` behind the newest can name it to bound that state;
+    lines that come later still are then lost.
     """
-    deduped = (lines.withWatermark("arrived_at", dedupe_horizon)
-               .dropDuplicatesWithinWatermark(["line_id"]))
+    if dedupe_horizon is None:
+        deduped = lines.dropDuplicates(["line_id"])
+    else:
+        deduped = (lines.withWatermark("arrived_at", dedupe_horizon)
+                   .dropDuplicatesWithinWatermark(["line_id"]))
     return _foreach(deduped, _IngestBatch(out_root, fail_fast), checkpoint)
 
 

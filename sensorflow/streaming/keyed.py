@@ -240,9 +240,13 @@ def count_windows(readings: DataFrame, size: int, slide: int, full_only: bool) -
 
 
 def _clocked(readings: DataFrame) -> DataFrame:
-    """Watermark on the arrival clock; ticks advance it and are then dropped."""
+    """Watermark on the arrival clock; ticks advance it and are then dropped.
+
+    It stays one millisecond behind, so that a reading which arrived together with the last one before
+    a restart is not late.
+    """
     return (readings.withColumn("__arrival", F.timestamp_millis(F.col("arrival_ms")))
-            .withWatermark("__arrival", "0 seconds")
+            .withWatermark("__arrival", "1 millisecond")
             .filter(after_watermark_drop_ticks("__arrival")).drop("tick"))
 
 

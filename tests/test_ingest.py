@@ -70,3 +70,10 @@ def test_topic_values(spark):
     bad = sorted_rows(ingest.topic_rejects(recs), ["offset", "reason"])
     assert good == [(0, 100, "s1", 5)]
     assert bad == [(7, "bad_temperature"), (101, "null_value")]
+
+
+def test_malformed_bytes_in_a_topic_value_do_not_stop_the_job(spark):
+    # Made-up record whose id holds a byte that UTF-8 never uses.
+    value = bytearray(b"sensor_\xff, 1547718199, 35.8")
+    text = spark.createDataFrame([(value,)], "value binary").select(ingest.topic_value_text(F.col("value"))).first()[0]
+    assert text == "sensor_\ufffd, 1547718199, 35.8"
