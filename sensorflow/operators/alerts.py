@@ -40,9 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorflow.executor import ship_by_value
-from sensorflow.operators.sequence import (
-    BUCKET, COLD, MAX_BROADCAST_ROWS, SeqLayout, keyed_sequence,
-)
+from sensorflow.operators.sequence import BUCKET, COLD, SeqLayout, keyed_sequence
 
 ship_by_value(__name__)
 
@@ -261,21 +259,16 @@ def replay_segment(delay: int):
     return run
 
 
-def _with_entry_deadlines(keyed: DataFrame, layout: SeqLayout, delay_ms: int) -> DataFrame:
+def _with_entry_deadlines(keyed: DataFrame, delay_ms: int) -> DataFrame:
     """Join each segment's entering deadline (``d_in``) and last-segment flag (``is_last``)."""
     hot = keyed.filter(F.col(BUCKET) != COLD)
-    small = 0 <= layout.summary_bound() <= MAX_BROADCAST_ROWS
     # Largest arrival in the sensor's earlier segments: bounds the entering deadline.
     earlier = Window.partitionBy("id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prior = (hot.groupBy("id", BUCKET).agg(F.max("arrival_ms").alias("__amax"))
              .select("id", BUCKET, F.max("__amax").over(earlier).alias("prior_max")))
-    if small:
-        prior = F.broadcast(prior)
     summary = (hot.join(prior, ["id", BUCKET], "left")
                .groupBy("id", BUCKET).applyInPandas(summarize_segment(delay_ms), SUMMARY_SCHEMA))
     entry = summary.groupBy("id").applyInPandas(stitch_segments, ENTRY_SCHEMA)
-    if small:
-        entry = F.broadcast(entry)
     return (keyed.join(entry, ["id", BUCKET], "left")
             .withColumn("is_last", F.coalesce(F.col("is_last"), F.lit(True))))
 
@@ -290,14 +283,12 @@ def deadline_trace(readings: DataFrame, layout: SeqLayout, delay_ms: int = DEFAU
     """
     keyed = keyed_sequence(readings, layout, time=None, initial_prev=initial,
                            dedupe=dedupe, keep_bucket=True)
-    # Built on the checkpointed segments and a broadcast join only, so reading
-    # it twice (summaries of hot segments, then the replay) costs no shuffle.
     keyed = keyed.select("id", BUCKET, "seq", "arrival_ms", "temperature", "prev_value")
     # Only hot sensors have several segments; the others enter with no deadline.
-    if layout.hot == ():
+    if not layout.segmented:
         segments = keyed.withColumn("d_in", F.lit(None).cast("bigint")).withColumn("is_last", F.lit(True))
     else:
-        segments = _with_entry_deadlines(keyed, layout, delay_ms)
+        segments = _with_entry_deadlines(keyed, delay_ms)
     return segments.groupBy("id", BUCKET).applyInPandas(replay_segment(delay_ms), TRACE_SCHEMA)
 
 

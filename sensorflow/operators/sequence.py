@@ -5,27 +5,24 @@ all need rows in arrival order.  A plain ``Window.partitionBy(key)`` sorts
 each key in one task, which breaks when one sensor (or word) holds a large
 share of all rows.
 
-``plan_layout`` runs one small aggregate (per-key counts and the range of
-``seq``) and names the *hot* keys: those with more than ``rows_per_bucket``
-rows; there are at most ``rows / rows_per_bucket`` of them.  A hot key is cut
-into *segments* of consecutive ``seq`` ranges (buckets of about
-``rows_per_bucket`` rows of the whole input); every other key is one segment.
-Each computation then runs in two levels:
+``plan_layout`` counts rows per key and names the *hot* keys: those with more
+than ``rows_per_bucket`` rows.  A hot key is cut into *segments* of consecutive
+``seq`` ranges (buckets holding about ``rows_per_bucket`` rows of the whole input,
+however unevenly ``seq`` is spread); every other key is one segment.  Without hot
+keys one window per key does all the work.  Otherwise it takes two levels:
 
 1. inside each ``(key, bucket)`` segment, a window ordered by ``seq``;
 2. for hot keys only, a per-segment summary (counts, sums, first and last
    values) combined by a window over the key's buckets, and joined back.
 
-No task holds more than one segment, and the summary has one row per hot
-segment - a table whose size is bounded by the layout, broadcast when that
-bound is small.  The input is shuffled once, on ``(key, bucket)``: redelivered
-copies share ``id`` and ``seq`` and therefore land in the same partition, so
-de-duplication and the segment windows share that exchange.
+No task holds more than one segment.  The input is shuffled once, on
+``(key, bucket)``: redelivered copies share ``id`` and ``seq`` and therefore land
+in the same partition, so de-duplication and the segment windows share that
+exchange, and the small summary is the only side that moves for the join.
 
 Bucketing all rows by ``seq`` alone gives a global running maximum in arrival
 order (the event-time watermark shared by all sensors): in-bucket running
-maxima, per-bucket maxima, and an exclusive running maximum over buckets (a
-table of ``buckets`` rows, broadcast only below a fixed bound).
+maxima, per-bucket maxima, and an exclusive running maximum over buckets.
 """
 
 from __future__ import annotations
@@ -33,76 +30,86 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.ingest import drop_rejected
-from sensorflow.session import checkpoint_root
+from sensorflow.session import checkpoint_root, work_dir
 
 BUCKET = "__bucket"
 COLD = -1
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-# Tables with at most this many small rows are broadcast without a runtime check.
-MAX_BROADCAST_ROWS = 2_000_000
-# Hot-key lists up to this size are inlined as a literal set; larger ones are joined.
-MAX_INLINE_KEYS = 1_000
 
 
 @dataclass(frozen=True)
 class SeqLayout:
-    """Equal-width ranges of the order column: ``bucket = (seq - lo) div width``.
+    """Ranges of the order column with about equal row counts, and the keys to cut by them.
 
-    ``hot`` is ``None`` when every key (or the whole input, for global
-    orders) is bucketed, else the tuple of keys that are split into segments.
+    ``edges`` are the first values of all buckets but the lowest.  ``hot`` is a small table of
+    the keys that are cut into segments; it is ``None`` when no key needs to be, and ``every_key``
+    is set when all keys (or the whole input, for global orders) are bucketed.
     """
 
-    lo: int
-    width: int
-    buckets: int
-    hot: tuple | None = None
+    edges: tuple[int, ...] = ()
+    hot: DataFrame | None = None
+    every_key: bool = False
 
-    def bucket(self, seq: Column) -> Column:
-        return F.floor((seq - F.lit(self.lo)) / F.lit(self.width)).cast("bigint")
+    @property
+    def buckets(self) -> int:
+        return len(self.edges) + 1
+
+    @property
+    def segmented(self) -> bool:
+        """Whether any key may have more than one segment."""
+        return self.every_key or self.hot is not None
 
-    def summary_bound(self) -> int:
-        """Upper bound on the number of per-segment summary rows."""
-        if self.hot is None:
-            return -1
-        return len(self.hot) * self.buckets
+    def bucket(self, seq: Column) -> Column:
+        """The number of edges at or below ``seq``, by binary search."""
+        if not self.edges:
+            return F.lit(0).cast("bigint")
+        edges = F.lit(np.array(self.edges, dtype=np.int64))
+        steps = [1 << i for i in reversed(range(len(self.edges).bit_length()))]
+        found = F.aggregate(F.lit(steps), F.lit(0),
+                            lambda at, step: F.when(F.get(edges, at + step - 1) <= seq, at + step)
+                            .otherwise(at))
+        return found.cast("bigint")
+
+
+def _even_edges(df: DataFrame, seq: str, buckets: int) -> tuple[int, ...]:
+    """Values of ``seq`` that cut ``df`` into ``buckets`` ranges of about equal row counts."""
+    if buckets < 2:
+        return ()
+    shares = [i / buckets for i in range(1, buckets)]
+    row = df.agg(F.percentile_approx(F.col(seq), shares, max(10_000, 10 * buckets)).alias("at")).first()
+    return tuple(sorted(set(row["at"] or [])))
 
 
 def plan_layout(df: DataFrame, seq: str = "seq", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                 min_buckets: int | None = None, key: str | None = None) -> SeqLayout:
-    """Choose bucket ranges (and, with ``key``, the hot keys) with one small job.
+    """Choose bucket ranges (and, with ``key``, the hot keys) with small aggregates.
 
     The bucket count grows with the data (``count / rows_per_bucket``).  For a
     global order it is at least ``min_buckets`` (default: the session's
     shuffle partitions) so that small inputs still spread over all cores.
-    With ``key``, keys with more than ``rows_per_bucket`` rows are hot; their
-    number is at most ``count / rows_per_bucket``, so collecting them is bounded.
+    With ``key``, keys with more than ``rows_per_bucket`` rows are hot; they are
+    kept as a table in the shared work folder, so Spark knows its size.
     """
     spark = df.sparkSession
     rows_per_bucket = max(1, rows_per_bucket)
+    hot = None
     if key is None:
         if min_buckets is None:
             min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-        row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"),
-                     F.count(F.lit(1)).alias("n")).first()
-        hot = None
     else:
-        min_buckets = min_buckets or 1
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(seq).alias("lo"),
-                                      F.max(seq).alias("hi"))
-        row = per_key.agg(
-            F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"),
-            F.collect_list(F.when(F.col("n") > rows_per_bucket, F.col(key))).alias("hot")).first()
-        hot = tuple(sorted(row["hot"]))
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None:
-        return SeqLayout(0, 1, 1, hot)
-    buckets = max(1, min_buckets, math.ceil(n / rows_per_bucket))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    return SeqLayout(int(lo), int(width), int(buckets), hot)
+        path = work_dir(spark, "hot-keys")
+        (df.filter(F.col(key).isNotNull()).groupBy(key).count()
+         .filter(F.col("count") > rows_per_bucket).select(key).write.parquet(path))
+        hot = spark.read.schema(df.select(key).schema).parquet(path)
+        if hot.isEmpty():
+            return SeqLayout()
+    buckets = max(1, min_buckets or 1, math.ceil(df.count() / rows_per_bucket))
+    return SeqLayout(_even_edges(df, seq, buckets), hot, every_key=key is None)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -133,21 +140,13 @@ def tag_segments(rows: DataFrame, layout: SeqLayout, key: str, seq: str = "seq")
 
     Rows without a key are rejected lines, of which there may be many; each gets a bucket of its own.
     """
-    bucket = layout.bucket(F.col(seq))
+    if layout.every_key:
+        return rows.withColumn(BUCKET, layout.bucket(F.col(seq)))
     cold = F.when(F.col(key).isNull(), F.col(seq)).otherwise(F.lit(COLD)).cast("bigint")
     if layout.hot is None:
-        return rows.withColumn(BUCKET, bucket)
-    if not layout.hot:
         return rows.withColumn(BUCKET, cold)
-    if len(layout.hot) <= MAX_INLINE_KEYS:
-        is_hot = F.col(key).isin(list(layout.hot))
-        return rows.withColumn(BUCKET, F.when(is_hot, bucket).otherwise(cold).cast("bigint"))
-    spark = rows.sparkSession
-    hot = spark.createDataFrame([(k, True) for k in layout.hot],
-                                f"{key} {rows.schema[key].dataType.simpleString()}, __hot boolean")
-    # The list is bounded by count / rows_per_bucket (see plan_layout).
-    return (rows.join(F.broadcast(hot), key, "left")
-            .withColumn(BUCKET, F.when(F.col("__hot"), bucket).otherwise(cold).cast("bigint"))
+    marked = rows.join(layout.hot.select(key, F.lit(True).alias("__hot")), key, "left")
+    return (marked.withColumn(BUCKET, F.when(F.col("__hot"), layout.bucket(F.col(seq))).otherwise(cold))
             .drop("__hot"))
 
 
@@ -195,7 +194,18 @@ def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
                        F.lag(value).over(in_segment).alias("__lprev")]
     if time:
         local_cols += [F.first(time).over(running).alias("__lfirst")]
-    local = materialize(seg.select(*local_cols))
+    local = seg.select(*local_cols)
+    if not layout.segmented:
+        out = [*base, *([BUCKET] if keep_bucket else []), F.col("__rn").alias("n")]
+        if value:
+            prev = F.col("__lprev")
+            if initial_prev is not None:
+                prev = F.coalesce(prev, F.lit(initial_prev))
+            out += [F.col("__lsum").alias("run_sum"), prev.alias("prev_value")]
+        if time:
+            out += [F.col("__lfirst").alias("first_time")]
+        return local.select(*out)
+    local = materialize(local)
 
     # Level 2: one summary row per segment (totals taken from the ordered
     # running values, so they do not depend on shuffle order), combined over
@@ -218,8 +228,6 @@ def keyed_sequence(rows: DataFrame, layout: SeqLayout, key: str = "id",
     if time:
         cols += [F.first("__first_time").over(upto).alias("__key_first_time")]
     offsets = summary.select(*cols)
-    if 0 <= layout.summary_bound() <= MAX_BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
 
     # Cold keys are one segment and have no summary row: their offsets are zero.
     joined = local.join(offsets, [key, BUCKET], "left")
@@ -243,7 +251,7 @@ def global_running_max(rows: DataFrame, layout: SeqLayout, candidate: Column,
 
     Rows are shuffled on their ``seq`` bucket only; the per-bucket maxima form
     a table of ``layout.buckets`` rows, whose exclusive running maximum is a
-    single small window and is broadcast back when below a fixed size bound.
+    single small window.
     ``checkpoint=False`` skips writing the bucketed rows once (for inputs that
     are already materialized, such as a persisted micro-batch).
     """
@@ -260,8 +268,6 @@ def global_running_max(rows: DataFrame, layout: SeqLayout, candidate: Column,
     per_bucket = x.groupBy(BUCKET).agg(F.max(cand).alias("__bmax"))
     ordered = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(BUCKET, F.max("__bmax").over(ordered).alias("__before"))
-    if layout.buckets <= MAX_BROADCAST_ROWS:
-        prefix = F.broadcast(prefix)
     return (x.join(prefix, BUCKET, "left")
             .withColumn(out, F.greatest(F.col("__before"), F.col("__within")))
             .select(*[c for c in rows.columns if c != "reason"], out))

@@ -88,7 +88,7 @@ def test_hot_and_cold_keys_mixed(spark):
         rows.append((seq, sid, 0, float(rnd.randint(0, 6)), a))
     df = readings_df(spark, rows)
     layout = plan_layout(df, rows_per_bucket=120, key="id")
-    assert layout.hot == ("hot",)
+    assert [r.id for r in layout.hot.collect()] == ["hot"]
     exp_alerts, exp_trace = fold(rows)
     assert sorted_rows(alerts.rising_alerts(df, layout), ["id", "alert_ms"]) == exp_alerts
     trace = {r.seq: (r.fired_ms, r.deadline_ms) for r in alerts.alert_deadlines(df, layout).collect()}

@@ -1,7 +1,9 @@
 import random
 
+from pyspark.sql import functions as F
+
 from sensorflow.operators import rolling
-from sensorflow.operators.sequence import plan_layout
+from sensorflow.operators.sequence import BUCKET, plan_layout, segment, tag_segments
 from tests.helpers import SAMPLE_LINES, feed_rows, readings_df, sorted_rows
 from sensorflow.operators import ingest
 
@@ -87,7 +89,7 @@ def test_hot_keys_only_are_split(spark):
     rows = random_readings(5, n=600)
     df = readings_df(spark, rows)
     layout = plan_layout(df, rows_per_bucket=100, key="id")
-    assert layout.hot == ("hot",)
+    assert [r.id for r in layout.hot.collect()] == ["hot"]
     exp = brute(rows)
     got = {r.seq: r for r in rolling.running_sum(df, layout).collect()}
     assert len(got) == len(rows)
@@ -96,3 +98,15 @@ def test_hot_keys_only_are_split(spark):
         assert abs(got[seq].temperature - total) < 1e-9
     pos = {(r.id, r.n) for r in rolling.positions(df, layout).collect()}
     assert pos == {(sid, n) for sid, n, *_ in exp.values()}
+
+
+def test_segments_hold_even_row_counts_with_a_stray_order_and_rejected_lines(spark):
+    rows = [(i, "hot" if i % 2 else None, 0, 1.0, i) for i in range(1, 4001)]
+    rows.append((1 << 60, "hot", 0, 1.0, 1 << 40))
+    df = readings_df(spark, rows)
+    layout = plan_layout(df, rows_per_bucket=100, key="id")
+    tagged = tag_segments(df, layout, "id")
+    sizes = [r["count"] for r in tagged.groupBy("id", BUCKET).count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) <= 200
+    placed = segment(df, layout, "id").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in placed) < len(rows) / 2
