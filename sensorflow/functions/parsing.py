@@ -40,6 +40,13 @@ def strip_control(col: Column) -> Column:
     return F.btrim(col, F.lit(CONTROL_AND_SPACE))
 
 
+def parse_temperature(text: Column) -> Column:
+    """A finite decimal number from ``text`` as fields hold it, else null."""
+    stripped = strip_control(text)
+    number = F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
 def parse_reading_fields(line: Column) -> dict[str, Column]:
     """Column expressions ``id, timestamp, temperature, reason`` for a raw line.
 
@@ -54,10 +61,8 @@ def parse_reading_fields(line: Column) -> dict[str, Column]:
     kept = F.rtrim(line, F.lit(","))
     commas = F.length(kept) - F.length(F.replace(kept, F.lit(","), F.lit("")))
     raw_ts = strip_control(F.get(fields, 1))
-    raw_temp = strip_control(F.get(fields, 2))
     ts = F.when(raw_ts.rlike(INTEGER_PATTERN), raw_ts.try_cast("bigint"))
-    temp = F.when(raw_temp.rlike(DECIMAL_PATTERN), raw_temp.try_cast("double"))
-    finite_temp = F.when(F.abs(temp) < F.lit(float("inf")), temp)
+    finite_temp = parse_temperature(F.get(fields, 2))
     reason = (F.when(line.isNull() | (commas < 2), F.lit(MISSING_FIELD))
               .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
               .when(finite_temp.isNull(), F.lit(BAD_TEMPERATURE)))

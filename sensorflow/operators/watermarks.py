@@ -10,7 +10,8 @@ null before the first candidate.  Policies differ only in the candidate:
 
 A reading is dropped from an event-time window ``[s, e)`` (seconds) when the
 watermark is not null and ``e * 1000 - 1 <= watermark``; it still counts in its
-other windows.  The running maximum is computed in two levels (see
+other windows.  Timestamps whose milliseconds leave the 64-bit range count as the
+nearest ones that do not.  The running maximum is computed in two levels (see
 ``sensorflow.operators.sequence.global_running_max``), never in one partition.
 """
 
@@ -20,14 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.sequence import SeqLayout, global_running_max
-from sensorflow.operators.windows import expand_windows
+from sensorflow.operators.windows import expand_windows, window_starts
 
 WATERMARK = "watermark_ms"
+# Largest magnitude in seconds whose milliseconds, less any delay up to a day, fit in 64 bits.
+MAX_SECONDS = ((1 << 63) - 1) // 1000 - 86_400
 
 
 def bounded_candidate(delay_ms: int = 1000) -> Column:
     """Candidate of a bounded-out-of-orderness watermark."""
-    return F.col("timestamp") * F.lit(1000) - F.lit(delay_ms)
+    seconds = F.greatest(F.least(F.col("timestamp"), F.lit(MAX_SECONDS)), F.lit(-MAX_SECONDS))
+    return seconds * F.lit(1000) - F.lit(delay_ms)
 
 
 def ascending_candidate() -> Column:
@@ -47,7 +51,9 @@ def with_watermark(readings: DataFrame, layout: SeqLayout, candidate: Column,
 
 
 def _late(end_s: Column) -> Column:
-    return F.col(WATERMARK).isNotNull() & (end_s * F.lit(1000) - F.lit(1) <= F.col(WATERMARK))
+    # end * 1000 - 1 <= watermark, in whole seconds so that no end overflows.
+    closed_until = F.expr(f"({WATERMARK} + 1 - pmod({WATERMARK} + 1, 1000)) div 1000")
+    return F.col(WATERMARK).isNotNull() & (end_s <= closed_until)
 
 
 def window_pairs(marked: DataFrame, size_s: int = 15, slide_s: int = 5) -> DataFrame:
@@ -72,8 +78,23 @@ def late_row_windows(marked: DataFrame, size_s: int = 15, slide_s: int = 5) -> D
             .select("seq", "id", "window_start", "window_end", WATERMARK))
 
 
+def late_for_all(size_s: int = 15, slide_s: int = 5) -> Column:
+    """True for readings late for every window containing them."""
+    last_start = F.element_at(window_starts(F.col("timestamp"), size_s, slide_s), -1)
+    return F.coalesce(_late(last_start + F.lit(size_s)), F.lit(False))
+
+
+def window_corrections(marked: DataFrame, size_s: int = 15, slide_s: int = 5) -> DataFrame:
+    """Windows whose minimum without late readings is missing or differs from that of all readings."""
+    pairs = window_pairs(marked.select("id", "timestamp", "temperature", WATERMARK), size_s, slide_s)
+    return (pairs.groupBy("id", "window_start", "window_end")
+            .agg(F.min(F.when(~F.col("late"), F.col("temperature"))).alias("published_min"),
+                 F.min("temperature").alias("corrected_min"),
+                 F.count_if("late").alias("late_readings"))
+            .filter(~F.col("published_min").eqNullSafe(F.col("corrected_min"))))
+
+
 def late_readings(marked: DataFrame, size_s: int = 15, slide_s: int = 5) -> DataFrame:
     """Readings late for every window containing them (late for the one ending last)."""
-    last_end = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(slide_s)) + F.lit(size_s)
-    return (marked.filter(_late(last_end))
+    return (marked.filter(late_for_all(size_s, slide_s))
             .select("seq", "id", "timestamp", "temperature", WATERMARK))

@@ -13,16 +13,27 @@ Count windows need each row's position per key; they build on
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.executor import ship_by_value
+
+ship_by_value(__name__)
+
 
 def window_starts(t: Column, size: int, slide: int) -> Column:
-    """Array of the starts of all windows of ``size`` every ``slide`` containing ``t``."""
-    last = t - F.pmod(t, F.lit(slide))
-    # Smallest multiple of slide strictly greater than t - size.
-    first = (F.floor((t - F.lit(size)) / F.lit(slide)).cast("bigint") + 1) * F.lit(slide)
-    return F.sequence(first, last, F.lit(slide).cast("bigint"))
+    """Array of the starts of all windows of ``size`` every ``slide`` containing ``t``.
+
+    A time within ``size`` of the ends of the 64-bit range lies in no window, as its bounds would overflow.
+    """
+    into = F.pmod(t, F.lit(slide))
+    last = t - into
+    first = last - F.floor((F.lit(size - 1) - into) / F.lit(slide)) * F.lit(slide)
+    inside = t.between(-(1 << 63) + size + slide, (1 << 63) - 1 - size)
+    return F.when(inside, F.sequence(first, last, F.lit(slide).cast("bigint")))
 
 
 def expand_windows(rows: DataFrame, time: str, size: int, slide: int,
@@ -64,3 +75,52 @@ def sliding_min_arrival(readings: DataFrame, size_ms: int = 15_000,
 def event_time_sliding_min(readings: DataFrame, size_s: int = 15, slide_s: int = 5) -> DataFrame:
     """Lowest temperature per sensor per event-time window, counting every reading."""
     return windowed_min(readings, "timestamp", size_s, slide_s)
+
+
+def arrival_summary(readings: DataFrame, size_ms: int = 15_000, slide_ms: int = 5_000) -> DataFrame:
+    """Count, maximum, mean, first and last temperature per sensor and arrival-time window.
+
+    ``readings`` holds each reading once.  First and last follow ``seq``.  Every aggregate combines
+    before the shuffle, so a hot sensor costs one partial row per window and map task.
+    """
+    expanded = expand_windows(readings.select("seq", "id", "arrival_ms", "temperature"), "arrival_ms",
+                              size_ms, slide_ms, "window_start_ms", "window_end_ms")
+    return (expanded.groupBy("id", "window_start_ms", "window_end_ms")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.max("temperature").alias("max_temperature"),
+                 F.avg("temperature").alias("avg_temperature"),
+                 F.min_by("temperature", "seq").alias("first_temperature"),
+                 F.max_by("temperature", "seq").alias("last_temperature")))
+
+
+def arrival_reduce(readings: DataFrame, reducer: Callable[[float, float], float],
+                   size_ms: int = 15_000, slide_ms: int = 5_000) -> DataFrame:
+    """Fold each sensor's window of arrival time with ``reducer``, in ``seq`` order.
+
+    The fold starts from the window's first temperature; a single reading passes unchanged.  The
+    reducer may be any function of two numbers, so partial results cannot be combined: the rows of a
+    window are sorted by Spark and streamed through one task, which holds one running value at a time.
+    """
+    keys = ["id", "window_start_ms", "window_end_ms"]
+    expanded = expand_windows(readings.select("seq", "id", "arrival_ms", "temperature"), "arrival_ms",
+                              size_ms, slide_ms, "window_start_ms", "window_end_ms")
+    ordered = (expanded.select(*keys, "seq", "temperature").repartition(*keys)
+               .sortWithinPartitions(*keys, "seq"))
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, value = None, None
+        for batch in batches:
+            done = []
+            for *key, temperature in zip(*(batch[c].tolist() for c in [*keys, "temperature"])):
+                if key == current:
+                    value = reducer(value, temperature)
+                    continue
+                if current is not None:
+                    done.append((*current, value))
+                current, value = key, temperature
+            yield pd.DataFrame(done, columns=[*keys, "temperature"])
+        if current is not None:
+            yield pd.DataFrame([(*current, value)], columns=[*keys, "temperature"])
+
+    return ordered.mapInPandas(
+        fold, "id string, window_start_ms long, window_end_ms long, temperature double")

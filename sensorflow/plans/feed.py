@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.operators import alerts, exports, ingest, rolling, routing, watermarks, windows
+from sensorflow.operators import (
+    alerts, exports, ingest, reports, rolling, routing, watermarks, windows,
+)
 from sensorflow.operators.sequence import SeqLayout, plan_layout
 from sensorflow.sources import read_table
 
@@ -46,6 +48,14 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.readings(feed_lines(spark, folder))
 
 
+def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed readings with copies still present, for jobs that filter before they drop copies.
+
+    The filter then runs beside the scan, and only the rows it keeps are shuffled.
+    """
+    return ingest.accepted(ingest.parsed_feed(feed_lines(spark, folder)))
+
+
 def sensor_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return readings(spark, folder)
 
@@ -61,8 +71,8 @@ def labelled_line_echo(spark: SparkSession, folder: str, channel: str = "stream1
 
 
 def prefix_filter(spark: SparkSession, folder: str, prefix: str = "sensor_1") -> DataFrame:
-    rows = routing.prefix_filter(readings(spark, folder), prefix)
-    return rows.select("seq", "id", "timestamp", "temperature")
+    rows = routing.prefix_filter(repeated_readings(spark, folder), prefix)
+    return rows.select("seq", "id", "timestamp", "temperature").dropDuplicates(["seq"])
 
 
 def split_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,13 +80,13 @@ def split_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_high(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = routing.split_by_threshold(readings(spark, folder).drop("arrival_ms"))
-    return routing.select_route(tagged, routing.HIGH)
+    tagged = routing.split_by_threshold(repeated_readings(spark, folder).drop("arrival_ms"))
+    return routing.select_route(tagged, routing.HIGH).dropDuplicates(["seq"])
 
 
 def select_low(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = routing.split_by_threshold(readings(spark, folder).drop("arrival_ms"))
-    return routing.select_route(tagged, routing.LOW)
+    tagged = routing.split_by_threshold(repeated_readings(spark, folder).drop("arrival_ms"))
+    return routing.select_route(tagged, routing.LOW).dropDuplicates(["seq"])
 
 
 def connect_comap(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +98,7 @@ def freezing_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def freezing_warnings(spark: SparkSession, folder: str) -> DataFrame:
-    return routing.freezing_warnings(readings(spark, folder))
+    return routing.freezing_warnings(repeated_readings(spark, folder)).dropDuplicates(["seq"])
 
 
 def reading_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,6 +193,33 @@ def late_readings(spark: SparkSession, folder: str) -> DataFrame:
     return watermarks.late_readings(_marked(spark, folder, watermarks.bounded_candidate(1000)))
 
 
+def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows whose published minimum lacks a late reading, with the right minimum."""
+    return watermarks.window_corrections(_marked(spark, folder, watermarks.bounded_candidate(1000)))
+
+
+def window_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.arrival_summary(readings(spark, folder))
+
+
+def sensor_outages(spark: SparkSession, folder: str, silence_ms: int = 15_000) -> DataFrame:
+    """Silences of each sensor; the feed ends with its latest line, rejected or not."""
+    end = feed_lines(spark, folder).agg(F.unix_millis(F.max("arrived_at"))).scalar()
+    return reports.outages(parsed_readings(spark, folder), end, silence_ms)
+
+
+def sensor_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sensor_report(_marked(spark, folder, watermarks.bounded_candidate(1000)),
+                                 rising_alerts(spark, folder))
+
+
+def store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, whether each store holds its last temperature."""
+    latest = exports.latest_per_key(parsed_readings(spark, folder))
+    return reports.store_states(latest, read_table(spark, folder, "temperatures"),
+                                read_table(spark, folder, "hash_entries"))
+
+
 def rising_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.rising_alerts(parsed_readings(spark, folder), keyed_layout(spark, folder))
 

@@ -38,6 +38,9 @@ JOBS = {
     "sensor_monitoring_job": feed.sensor_monitoring_job,
     "reading_messages": feed.reading_messages, "index_documents": feed.index_documents,
     "topic_reformat": topic.topic_reformat, "hash_upsert": feed.hash_upsert,
+    "late_window_corrections": feed.late_window_corrections, "window_summary": feed.window_summary,
+    "sensor_outages": feed.sensor_outages, "sensor_report": feed.sensor_report,
+    "store_reconciliation": feed.store_reconciliation,
 }
 TABLES = ["reading_lines", "sensor_topic", "text_lines", "temperatures", "hash_entries"]
 

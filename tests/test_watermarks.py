@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import ingest, watermarks
 from sensorflow.operators.sequence import plan_layout
-from tests.helpers import SAMPLE_LINES, feed_rows, readings_df
+from tests.helpers import SAMPLE_LINES, feed_rows, readings_df, sorted_rows
 
 BASE = 1547718000
 
@@ -41,3 +41,15 @@ def test_global_running_max_matches_scan(spark):
     for seq, _, ts, _, _ in rows:
         assert got[seq] == best
         best = max(best if best is not None else ts * 1000 - 1000, ts * 1000 - 1000)
+
+
+def test_extreme_timestamps_neither_stop_nor_skew_the_job(spark):
+    top = (1 << 63) - 1
+    lines = [f"s1, {t}, {v}" for t, v in [(-top - 1, 1), (100, 2), (top, 3), (100, 4), (-top, 5)]]
+    parsed = ingest.candidate_rows(feed_rows(spark, lines))
+    marked = watermarks.with_watermark(parsed, plan_layout(parsed, min_buckets=2),
+                                       watermarks.bounded_candidate(1000))
+    found = sorted_rows(watermarks.watermarked_min(marked), ["window_start", "min_temperature"])
+    assert found == [(90, 2.0), (95, 2.0), (100, 2.0)]
+    late = {r.seq for r in watermarks.late_readings(marked).collect()}
+    assert late == {4}
