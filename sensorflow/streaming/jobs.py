@@ -11,6 +11,7 @@ Output locations are arguments; results are read back with the matching
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorflow.operators import exports, ingest, words
 from sensorflow.operators.watermarks import bounded_candidate
+from sensorflow.sources.text_files import numbered
 from sensorflow.streaming import keyed, windows
-from sensorflow.streaming.sinks import BatchFiles, UpsertTable
+from sensorflow.streaming.sinks import BatchFiles, UpsertTable, Versions, batch_path
 from sensorflow.streaming.sources import stream_readings
 
 READINGS_SCHEMA = T.StructType([
@@ -135,6 +137,47 @@ def ingest_result(spark: SparkSession, out_root: str) -> tuple[DataFrame, DataFr
     return readings, rejects
 
 
+class _TextFeedBatch:
+    """Number and stamp bare lines, then route them as typed ingest does."""
+
+    def __init__(self, out_root: str):
+        self.lines = BatchFiles(os.path.join(out_root, "lines"))
+        self.readings = BatchFiles(os.path.join(out_root, "readings"))
+        self.rejects = BatchFiles(os.path.join(out_root, "rejects"))
+        self.progress = Versions(os.path.join(out_root, "progress"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = self.progress.latest(spark, batch_id)
+        seq, received = 0, 0
+        if before is not None:
+            seq, received = spark.read.parquet(self.progress.path(before)).first()
+        # A clock set back between batches must not make later lines arrive earlier.
+        received = max(received, int(time.time() * 1000))
+        # Saved once, so that every reader below sees the same numbers.
+        self.lines.write(numbered(batch, seq + 1), batch_id)
+        kept = spark.read.parquet(batch_path(self.lines.root, batch_id))
+        stamped = kept.select(F.col("seq").alias("line_id"), F.col("value").alias("line"),
+                              F.timestamp_millis(F.lit(received)).alias("arrived_at"))
+        parsed = ingest.parsed_feed(stamped)
+        self.readings.write(ingest.accepted(parsed), batch_id)
+        self.rejects.write(parsed.filter(F.col("reason").isNotNull())
+                           .select(F.col("seq").alias("line_id"), "line", "reason"), batch_id)
+        newest = kept.agg(F.coalesce(F.max("seq"), F.lit(seq)).alias("seq"), F.lit(received).alias("received"))
+        newest.write.mode("overwrite").parquet(self.progress.path(batch_id))
+        self.progress.written(spark, batch_id)
+
+
+def text_feed_job(lines: DataFrame, out_root: str, checkpoint: str) -> DataStreamWriter:
+    """Typed readings and quarantined lines from a feed of bare text lines (``sources.raw_line_stream``).
+
+    Lines carry no id or time: they are numbered in feed order (the files of a batch by name) and stamped
+    with the time at which their batch was received.  Copies cannot be told from new lines and all count.
+    The numbered lines are kept under ``lines``.  ``ingest_result`` reads what was written.
+    """
+    return _foreach(lines, _TextFeedBatch(out_root), checkpoint)
+
+
 def line_echo_job(lines: DataFrame, output: str, checkpoint: str, channel: str = "stream1"
                   ) -> DataStreamWriter:
     """Every raw feed row, copies included, on a labelled channel (``seq, channel, line``)."""
@@ -226,6 +269,10 @@ def rising_alerts_job(lines: DataFrame, output: str, checkpoint: str) -> DataStr
     return _file_sink(keyed.deadline_alerts(stream_readings(lines)), output, checkpoint)
 
 
+def alert_deadlines_job(lines: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
+    return _file_sink(keyed.deadline_traces(stream_readings(lines)), output, checkpoint)
+
+
 def monitoring_job(lines: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Main, side and alert channels from one read of the feed, partitioned by channel."""
     return _file_sink(keyed.monitoring(stream_readings(lines)), output, checkpoint, ["channel"])
@@ -234,7 +281,7 @@ def monitoring_job(lines: DataFrame, output: str, checkpoint: str) -> DataStream
 # ---- keyed tables kept current --------------------------------------------------
 
 def latest_temperature_job(lines: DataFrame, table_root: str, checkpoint: str) -> DataStreamWriter:
-    """Last arrived reading per sensor, upserted into a versioned table each batch."""
+    """Last arrived reading per sensor, upserted into a table each batch."""
     readings = stream_readings(lines).filter(~F.col("tick"))
     packed = F.struct("seq", "timestamp", "temperature")
     latest = (readings.groupBy("id").agg(F.max_by(packed, F.col("seq")).alias("r"))

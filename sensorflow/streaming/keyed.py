@@ -46,6 +46,10 @@ MONITOR_OUT = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("temperature", T.DoubleType()),
     T.StructField("alert_ms", T.LongType()), T.StructField("message", T.StringType()),
 ])
+DEADLINE_OUT = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+    T.StructField("fired_ms", T.LongType()), T.StructField("deadline_ms", T.LongType()),
+])
 WORD_OUT = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("position", T.IntegerType()),
     T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
@@ -202,6 +206,32 @@ def alert_state(delay: int = DEFAULT_DELAY_MS, initial: float = 0.0, monitor: bo
     return run
 
 
+def deadline_state(delay: int = DEFAULT_DELAY_MS, initial: float = 0.0):
+    """Per reading, the deadline that fired since the one before and the deadline pending after it."""
+
+    def run(key, pdfs, state):
+        prev, pending, last_seq = state.get if state.exists else (initial, None, None)
+        pdf = _fresh_rows(pdfs, last_seq)
+        if pdf is None:
+            return
+        fired, after = [], []
+        for at, temperature in zip(pdf["arrival_ms"].tolist(), pdf["temperature"].tolist()):
+            due = pending is not None and pending <= at
+            fired.append(pending if due else None)
+            if due or temperature < prev:
+                pending = None
+            if temperature > prev and pending is None:
+                pending = at + delay
+            prev = temperature
+            after.append(pending)
+        state.update((prev, pending, int(pdf["seq"].iloc[-1])))
+        yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": key[0],
+                            "fired_ms": pd.array(fired, dtype="Int64"),
+                            "deadline_ms": pd.array(after, dtype="Int64")})
+
+    return run
+
+
 def running_word_state(key, pdfs, state):
     (n,) = state.get if state.exists else (0,)
     frames = [p for p in pdfs if len(p)]
@@ -257,6 +287,16 @@ def deadline_alerts(readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> Da
                                     GroupStateTimeout.EventTimeTimeout))
 
 
+def deadline_traces(readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+    """Every reading with its sensor's alert deadline (``seq, id, fired_ms, deadline_ms``).
+
+    A deadline shows on the reading that follows it, so no timer is needed.
+    """
+    return (_readings_only(readings).groupBy("id")
+            .applyInPandasWithState(deadline_state(delay_ms), DEADLINE_OUT, ALERT_STATE, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
 def monitoring(readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS,
                freezing_below: float = 32.0) -> DataFrame:
     """Main readings, freezing warnings and alerts as channels of one stateful pass."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.ingest import parsed_feed
 from sensorflow.sources.tables import FEED_SCHEMA, TEXT_LINES_SCHEMA, TOPIC_SCHEMA
+from sensorflow.sources.text_files import with_place
 
 # Far enough after any real arrival to close every window and timer.
 END_OF_INPUT = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
@@ -74,9 +75,25 @@ def stream_readings(lines: DataFrame) -> DataFrame:
             .select("seq", "id", "timestamp", "temperature", "arrival_ms", "tick"))
 
 
-def land(df: DataFrame, landing: str) -> None:
-    """Append ``df`` to a landing folder as one new file (picked up after older files)."""
-    df.coalesce(1).write.mode("append").parquet(landing)
+def land(df: DataFrame, landing: str, files: int = 1, order: str | None = None) -> None:
+    """Append ``df`` to a landing folder (picked up after older files).
+
+    With ``order``, rows are spread over up to ``files`` files by ranges of that column.
+    """
+    parts = df.coalesce(1) if order is None else df.repartitionByRange(files, order)
+    parts.write.mode("append").parquet(landing)
+
+
+def raw_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
+                    ) -> DataFrame:
+    """Lines of text files landing in ``landing``, with the place of each: ``path, block_start, value``.
+
+    Only a line feed ends a line.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return with_place(reader.text(landing))
 
 
 def close_feed(spark: SparkSession, landing: str, at: dt.datetime = END_OF_INPUT) -> None:

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from sensorflow import storage
 from sensorflow.operators.sequence import global_running_max, plan_layout
 from sensorflow.operators.watermarks import WATERMARK, window_pairs
+from sensorflow.streaming.sinks import Versions
 from sensorflow.streaming.sources import after_watermark_drop_ticks
 
 WINDOW_MS_OUT = T.StructType([
@@ -76,23 +77,17 @@ class ExactWatermarkMin:
 
     def __init__(self, state_root: str, output_root: str, candidate: Column,
                  size_s: int = 15, slide_s: int = 5):
-        self.state_root = state_root
+        self.states = Versions(state_root)
         self.output_root = output_root
         self.candidate = candidate
         self.size_s = size_s
         self.slide_s = slide_s
 
-    def _state_path(self, batch_id: int) -> str:
-        return os.path.join(self.state_root, f"v={batch_id}")
-
     def _previous(self, spark, batch_id: int):
-        versions = sorted(int(n[2:]) for n in storage.child_names(spark, self.state_root)
-                          if n.startswith("v=")
-                          and storage.exists(spark, os.path.join(self.state_root, n, "wm", "_SUCCESS")))
-        earlier = [v for v in versions if v < batch_id]
-        if not earlier:
+        version = self.states.latest(spark, batch_id, marker="wm")
+        if version is None:
             return None, spark.createDataFrame([], self.OPEN_SCHEMA)
-        path = self._state_path(earlier[-1])
+        path = self.states.path(version)
         wm = spark.read.parquet(os.path.join(path, "wm")).first()["wm"]
         return wm, spark.read.schema(self.OPEN_SCHEMA).parquet(os.path.join(path, "open"))
 
@@ -107,7 +102,9 @@ class ExactWatermarkMin:
 
     def _process(self, spark, batch, batch_id, prev_wm, open_windows):
         readings = batch.filter(~F.col("tick")).drop("tick").dropDuplicates(["seq"])
-        closing = batch.filter(F.col("tick")).limit(1).count() > 0
+        # A tick advances the watermark to its own time, as a reading of that moment would.
+        seen = batch.agg(F.max(F.when(~F.col("tick"), self.candidate)).alias("newest"),
+                         F.max(F.when(F.col("tick"), F.col("arrival_ms"))).alias("tick")).first()
         layout = plan_layout(readings, min_buckets=1)
         marked = global_running_max(readings, layout, self.candidate, out=WATERMARK, dedupe=False,
                                     checkpoint=False)
@@ -121,23 +118,21 @@ class ExactWatermarkMin:
         merged = (open_windows.unionByName(fresh)
                   .groupBy("id", "window_start", "window_end")
                   .agg(F.min("min_temperature").alias("min_temperature")))
-        batch_max = readings.agg(F.max(self.candidate).alias("m")).first()["m"]
-        new_wm = max([w for w in (prev_wm, batch_max) if w is not None], default=None)
-        if closing:
-            closed_flag = F.lit(True)
-        elif new_wm is None:
+        new_wm = max([w for w in (prev_wm, seen["newest"], seen["tick"]) if w is not None], default=None)
+        if new_wm is None:
             closed_flag = F.lit(False)
         else:
-            closed_flag = F.col("window_end") * 1000 - 1 <= F.lit(new_wm)
+            closed_flag = F.col("window_end") <= (new_wm + 1) // 1000
         merged = merged.withColumn("__closed", closed_flag).persist()
         try:
             (merged.filter(F.col("__closed")).drop("__closed")
              .write.mode("overwrite").parquet(os.path.join(self.output_root, f"batch={batch_id}")))
-            state = self._state_path(batch_id)
+            state = self.states.path(batch_id)
             (merged.filter(~F.col("__closed")).drop("__closed")
              .write.mode("overwrite").parquet(os.path.join(state, "open")))
             (spark.createDataFrame([(new_wm,)], "wm long")
              .write.mode("overwrite").parquet(os.path.join(state, "wm")))
+            self.states.written(spark, batch_id)
         finally:
             merged.unpersist()
 

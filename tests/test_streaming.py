@@ -3,10 +3,11 @@
 import os
 
 from sensorflow.operators import ingest, rolling
-from sensorflow.operators.alerts import rising_alerts
+from sensorflow.operators.alerts import alert_deadlines, rising_alerts
 from sensorflow.operators.sequence import plan_layout
 from sensorflow.streaming import jobs
-from sensorflow.streaming.sources import close_feed, feed_stream, land
+from sensorflow.streaming.sinks import UpsertTable
+from sensorflow.streaming.sources import close_feed, feed_stream, land, raw_line_stream
 from tests.helpers import feed_rows, sorted_rows
 
 
@@ -77,6 +78,59 @@ def test_ingest_stream_drops_copies_across_batches(spark, scratch):
     assert sorted_rows(rejects) == sorted_rows(ingest.rejects(lines))
 
 
+def test_copies_in_later_batches_and_late_first_deliveries(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "out", "ckpt"))
+    first = feed_rows(spark, ["a, 1, 1", "a, 1, 2"], start_id=10, arrivals=[7_200_000, 7_200_100])
+    late = feed_rows(spark, ["b, 1, 3"], start_id=5, arrivals=[0])
+    for rows in (first, first.unionByName(late), late):
+        land(rows, landing)
+        jobs.run_until_drained(jobs.ingest_job(feed_stream(spark, landing), out, ckpt))
+    assert sorted_rows(jobs.ingest_result(spark, out)[0], ["seq", "id"]) == [(5, "b"), (10, "a"), (11, "a")]
+
+
+def test_deadline_stream_equals_batch_with_equal_arrivals(spark, scratch):
+    lines = feed_rows(spark, made_up_lines(), arrivals=[i // 3 * 1900 for i in range(240)])
+    out = replay(spark, scratch, lines, jobs.alert_deadlines_job)
+    parsed = ingest.candidate_rows(lines)
+    assert sorted_rows(jobs.read_output(spark, out, jobs.keyed.DEADLINE_OUT)) == \
+        sorted_rows(alert_deadlines(parsed, plan_layout(parsed, key="id")))
+
+
+def test_bare_text_feed_keeps_order_across_restarts(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "out", "ckpt"))
+    os.mkdir(landing)
+    sent = []
+    for step in range(3):
+        for part in range(3):
+            lines = [f"s{part}, {step}, {i}" for i in range(5)] + ["", "bad\rline", "s9, 1, 1\r"]
+            with open(os.path.join(landing, f"{step}-{part}.txt"), "w", newline="") as file:
+                file.write("".join(line + "\n" for line in lines))
+            sent += lines
+        jobs.run_until_drained(jobs.text_feed_job(raw_line_stream(spark, landing), out, ckpt))
+    readings, rejects = jobs.ingest_result(spark, out)
+    good = [line for line in sent if line.count(",") == 2]
+    found = readings.orderBy("seq").collect()
+    assert [(r.id, r.timestamp, r.temperature) for r in found] == [
+        (name, int(at), float(value)) for name, at, value in (line.split(", ") for line in good)]
+    assert [r.arrival_ms for r in found] == sorted(r.arrival_ms for r in found)
+    assert sorted(r.line for r in rejects.collect()) == sorted(line for line in sent if line not in good)
+    seqs = [r.seq for r in readings.collect()] + [r.line_id for r in rejects.collect()]
+    assert sorted(seqs) == list(range(1, len(sent) + 1))
+
+
+def test_upsert_table_writes_changes_and_survives_a_retried_batch(spark, scratch):
+    table = UpsertTable(scratch, ["k"], snapshot_every=2)
+    schema = "k string, v long"
+    expected = {}
+    for batch in range(6):
+        changed = {f"k{batch}": batch, "hot": batch * 10}
+        expected |= changed
+        for _ in range(2):
+            table(spark.createDataFrame(list(changed.items()), schema), batch)
+        now = table.current(spark, spark.createDataFrame([], schema).schema)
+        assert {r.k: r.v for r in now.collect()} == expected
+
+
 def test_line_echo_stream_keeps_copies_and_skips_ticks(spark, scratch):
     lines = lines_with_copies(spark)
     out = replay(spark, scratch, lines, jobs.line_echo_job, close=True)
