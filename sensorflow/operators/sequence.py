@@ -76,7 +76,7 @@ class SeqLayout:
         return found.cast("bigint")
 
 
-def _even_edges(df: DataFrame, seq: str, buckets: int) -> tuple[int, ...]:
+def even_edges(df: DataFrame, seq: str, buckets: int) -> tuple[int, ...]:
     """Values of ``seq`` that cut ``df`` into ``buckets`` ranges of about equal row counts."""
     if buckets < 2:
         return ()
@@ -109,7 +109,7 @@ def plan_layout(df: DataFrame, seq: str = "seq", rows_per_bucket: int = DEFAULT_
         if hot.isEmpty():
             return SeqLayout()
     buckets = max(1, min_buckets or 1, math.ceil(df.count() / rows_per_bucket))
-    return SeqLayout(_even_edges(df, seq, buckets), hot, every_key=key is None)
+    return SeqLayout(even_edges(df, seq, buckets), hot, every_key=key is None)
 
 
 def shuffle_partitions(df: DataFrame) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import words
 from sensorflow.operators.sequence import keyed_sequence, plan_layout
 from sensorflow.sources import read_table
+from sensorflow.sources.text_files import read_text_dir
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +47,8 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def word_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per non-empty word (the final state of the streaming totals table)."""
     return words.word_count(text_lines(spark, folder), drop_empty=True)
+
+
+def count_folder(spark: SparkSession, source: str, output: str) -> None:
+    """Count the words of every text file under ``source`` and write the counts to ``output``."""
+    words.word_count(read_text_dir(spark, source), "value").write.parquet(output)

@@ -72,28 +72,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The sensor feed: ``line_id, arrived_at, feed, line``."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
-
-
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Stored topic records: ``key, value, topic, partition, offset, timestamp, timestampType``."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Landed text lines: ``line_id, path, line_no, arrived_at, line``."""
-    return spark.read.schema(TEXT_LINES_SCHEMA).parquet(path)
-
-
-def read_temperatures(spark: SparkSession, path: str) -> DataFrame:
-    """Current rows of the relational upsert target: ``sensor, temp``."""
-    return spark.read.schema(TEMPERATURES_SCHEMA).parquet(path)
-
-
-def read_hash_entries(spark: SparkSession, path: str) -> DataFrame:
-    """Current entries of the key-value store: ``hash, field, value``."""
-    return spark.read.schema(HASH_SCHEMA).parquet(path)

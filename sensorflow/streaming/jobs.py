@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorflow.operators import exports, ingest, words
+from sensorflow.operators.sequence import keyed_sequence, plan_layout
 from sensorflow.operators.watermarks import bounded_candidate
+from sensorflow.sinks.topic import publish
 from sensorflow.sources.text_files import numbered
 from sensorflow.streaming import keyed, windows
 from sensorflow.streaming.sinks import BatchFiles, UpsertTable, Versions, batch_path
@@ -55,6 +57,10 @@ ECHO_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("channel", T.StringType()),
     T.StructField("line", T.StringType()),
 ])
+RUNNING_WORDS_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("position", T.IntegerType()),
+    T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
+])
 TOTALS_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
 ])
@@ -228,9 +234,7 @@ class _ReformatBatch:
             messages = exports.with_message(good).select("partition", "offset", "value")
             self.messages.write(messages, batch_id)
             if self.bootstrap:
-                (messages.select("value").write.format("kafka")
-                 .option("kafka.bootstrap.servers", self.bootstrap)
-                 .option("topic", self.topic).save())
+                publish(messages, self.bootstrap, self.topic)
         finally:
             parsed.unpersist()
 
@@ -314,9 +318,38 @@ def exact_watermark_job(lines: DataFrame, state_root: str, output: str, checkpoi
 
 # ---- words --------------------------------------------------------------------
 
-def running_word_count_job(lines: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    toks = words.tokenize(lines.filter(F.col("line_id").isNotNull()))
-    return _file_sink(keyed.running_word_counts(toks), output, checkpoint)
+class _RunningWordsBatch:
+    """Number each word's occurrences in the batch and add its total from earlier batches."""
+
+    def __init__(self, out_root: str):
+        self.counts = BatchFiles(os.path.join(out_root, "counts"))
+        self.totals = UpsertTable(os.path.join(out_root, "totals"), ["word"])
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tokens = words.tokenize(batch).filter(F.col("word") != "").persist()
+        try:
+            placed = keyed_sequence(tokens, plan_layout(tokens, seq="line_id", key="word"), key="word",
+                                    order=("line_id", "position"), seq="line_id", value=None, time=None,
+                                    dedupe=False)
+            before = (self.totals.current(spark, TOTALS_SCHEMA, before=batch_id)
+                      .withColumnRenamed("count", "before"))
+            counted = (placed.join(before, "word", "left")
+                       .withColumn("count", F.col("n") + F.coalesce("before", F.lit(0))))
+            self.counts.write(counted.select(*RUNNING_WORDS_SCHEMA.fieldNames()), batch_id)
+        finally:
+            tokens.unpersist()
+        written = spark.read.schema(RUNNING_WORDS_SCHEMA).parquet(batch_path(self.counts.root, batch_id))
+        self.totals(written.groupBy("word").agg(F.max("count").alias("count")), batch_id)
+
+
+def running_word_count_job(lines: DataFrame, out_root: str, checkpoint: str) -> DataStreamWriter:
+    """Count so far for each non-empty word occurrence, in line order."""
+    return _foreach(lines.filter(F.col("line_id").isNotNull()), _RunningWordsBatch(out_root), checkpoint)
+
+
+def running_word_count_result(spark: SparkSession, out_root: str) -> DataFrame:
+    return BatchFiles(os.path.join(out_root, "counts")).read(spark, RUNNING_WORDS_SCHEMA)
 
 
 def word_totals_job(lines: DataFrame, table_root: str, checkpoint: str) -> DataStreamWriter:

@@ -50,15 +50,10 @@ DEADLINE_OUT = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
     T.StructField("fired_ms", T.LongType()), T.StructField("deadline_ms", T.LongType()),
 ])
-WORD_OUT = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("position", T.IntegerType()),
-    T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
-])
 
 RUNNING_STATE = "n long, total double, first_ts long, last_seq long"
 WINDOW_STATE = "n long, recent array<double>, last_seq long"
 ALERT_STATE = "prev double, deadline long, last_seq long"
-WORD_STATE = "n long"
 
 
 def _fresh_rows(pdfs, last_seq):
@@ -232,18 +227,6 @@ def deadline_state(delay: int = DEFAULT_DELAY_MS, initial: float = 0.0):
     return run
 
 
-def running_word_state(key, pdfs, state):
-    (n,) = state.get if state.exists else (0,)
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).sort_values(["line_id", "position"], kind="stable")
-    counts = np.arange(n + 1, n + len(pdf) + 1, dtype="int64")
-    state.update((n + len(pdf),))
-    yield pd.DataFrame({"line_id": pdf["line_id"].to_numpy(), "position": pdf["position"].to_numpy(),
-                        "word": key[0], "count": counts})
-
-
 def _readings_only(readings: DataFrame) -> DataFrame:
     return readings.filter(~F.col("tick")).drop("tick")
 
@@ -304,10 +287,3 @@ def monitoring(readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS,
             .applyInPandasWithState(alert_state(delay_ms, monitor=True, freezing_below=freezing_below),
                                     MONITOR_OUT, ALERT_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
-
-
-def running_word_counts(tokens: DataFrame) -> DataFrame:
-    """Count so far per non-empty word occurrence (``line_id, position, word, count``)."""
-    return (tokens.filter(F.col("word") != "").groupBy("word")
-            .applyInPandasWithState(running_word_state, WORD_OUT, WORD_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))

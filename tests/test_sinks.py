@@ -1,7 +1,8 @@
 import json
 import os
 
-from sensorflow.operators import exports, ingest
+from sensorflow.operators import exports, ingest, words
+from sensorflow.plans import text, writes
 from sensorflow.sinks import jdbc, keyvalue, labelled, search
 from tests.helpers import SAMPLE_LINES, _order_key, feed_rows, sorted_rows
 
@@ -78,3 +79,36 @@ def test_labelled_output_folders(spark, scratch):
     folders = sorted(n for n in os.listdir(os.path.join(scratch, "monitor")) if n.startswith("channel="))
     assert folders == ["channel=main", "channel=side"]
     assert spark.read.parquet(os.path.join(scratch, "monitor", "channel=side")).count() == 2
+
+
+def test_case_insensitive_databases_compare_bytes():
+    update, insert = jdbc.merge_statements("t", "s", match=jdbc.exact_match("jdbc:mysql://host/db"))
+    assert "AS BINARY)" in update and "AS BINARY)" in insert
+    assert jdbc.exact_match("jdbc:postgresql://host/db") == jdbc.TEXT_EQUAL
+
+
+def test_folder_of_text_files_to_counts(spark, scratch):
+    source, target = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.mkdir(source)
+    for name, body in (("a.txt", "one two  two\n"), ("b.txt", "two\n\none")):
+        with open(os.path.join(source, name), "w", encoding="utf-8") as file:
+            file.write(body)
+    text.count_folder(spark, source, target)
+    found = {r.word: r["count"] for r in spark.read.parquet(target).collect()}
+    assert found == {r.word: r["count"] for r in words.word_count(
+        spark.createDataFrame([("one two  two",), ("two",), ("",), ("one",)], "line string")).collect()}
+    assert found["two"] == 3 and found["one"] == 2
+
+
+def test_stores_filled_from_a_folder_of_tables(spark, scratch):
+    feed_rows(spark, SAMPLE_LINES).write.parquet(os.path.join(scratch, "reading_lines.parquet"))
+    url, props = "jdbc:derby:memory:filled;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc._execute(spark, url, props, ['CREATE TABLE temperatures ("sensor" VARCHAR(64), "temp" DOUBLE)'])
+    writes.fill_temperatures(spark, scratch, url, properties=props)
+    assert spark.read.jdbc(url, "temperatures", properties=props).count() == 4
+    commands = os.path.join(scratch, "hset.jsonl")
+    writes.fill_hash(spark, scratch, lambda: FileHashClient(commands))
+    with open(commands, encoding="utf-8") as file:
+        assert len(file.readlines()) == 4
+    writes.write_documents(spark, scratch, os.path.join(scratch, "bulk"))
+    assert spark.read.text(os.path.join(scratch, "bulk")).count() == 2 * len(SAMPLE_LINES)
