@@ -1,10 +1,10 @@
 """Toxicity by a weighted grammar of clauses.
 
-Three small transducers run one after the other over each clause that holds an abusive or threatening
-word.  The first turns words into symbols: insult, threat, target, negation or reported speech.  The
-second reads the symbols and keeps what it has seen as its state.  The third turns the final state into
-the kind of clause, such as an insult at someone or a denied threat.  A text's score is the logistic
-function of the summed weights of the kinds of clauses it has.
+Three transducers, each reading what the one before it writes, run over every clause that holds an
+abusive or threatening word.  The first turns words into symbols: insult, threat, target, negation or
+reported speech.  The second marks abuse that a negation before it denies.  The state in which the third
+ends is the kind of the clause, such as an insult at someone, and carries a weight.  A text's score is
+the logistic function of the summed weights of the kinds of clauses it has.
 
 Word lists for four languages are built in.  Further abusive words and word stems, and the weights of
 the kinds of clauses, are learned from labelled texts.
@@ -13,6 +13,7 @@ the kinds of clauses, are learned from labelled texts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -38,9 +39,28 @@ REPORTED = "said says wrote called quoted reported claimed sagte schrieb nannte
 SYMBOLS = {word: symbol for symbol, words in zip("ITANR", (INSULT, THREAT, TARGET, NEGATION, REPORTED))
            for word in words.split()}
 
+# The moves of the second transducer: state, symbol read, then next state and symbol written.  Symbols
+# without a move pass unchanged.  ``D`` is denied abuse.
+SCOPE = {
+    "open": {"N": ("denied", "N"), "R": ("reported", "R")},
+    "denied": {"I": ("denied", "D"), "T": ("denied", "D"), "R": ("reported", "R")},
+    "reported": {},
+}
+# The moves of the third: state, symbol read, next state.  Symbols without a move leave the state.
+CLAUSE = {
+    "start": {"A": "target", "I": "insult", "T": "threat", "D": "denied", "R": "speech"},
+    "target": {"I": "insult at someone", "T": "threat at someone", "D": "denied", "R": "speech"},
+    "speech": {"I": "reported", "T": "reported"},
+    "insult": {"A": "insult at someone", "T": "threat", "R": "reported"},
+    "insult at someone": {"T": "threat at someone", "R": "reported"},
+    "threat": {"A": "threat at someone", "R": "reported"},
+    "threat at someone": {"R": "reported"},
+    "denied": {},
+    "reported": {},
+}
 KINDS = ["insult", "insult at someone", "threat", "threat at someone", "denied", "reported"]
 CLAUSE_ENDS = ".!?;:\n"
-WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
+WORD = re.compile(r"[^\W_]+?n't|[^\W_]+")
 
 
 @dataclass
@@ -84,7 +104,6 @@ class Grammar:
     """The composed transducers over one lexicon."""
 
     def __init__(self, stems: list[str]):
-        self.symbols = SYMBOLS
         self.stems = tuple(s for s in stems if not s.endswith("$"))
         self.words = {s[:-1] for s in stems if s.endswith("$")} | {w for w, s in SYMBOLS.items() if s in "IT"}
         self.finder = ahocorasick.Automaton()
@@ -94,30 +113,32 @@ class Grammar:
 
     def count(self, text: str) -> list[int]:
         """Clauses of each kind in the whole text."""
-        text = text.lower()
-        counts, done = [0] * len(KINDS), 0
+        text = text.lower().replace("\u2019", "'")
+        found, done = Counter(), 0
         for last, entry in self.finder.iter(text):
             begin = last - len(entry) + 1
             if begin < done or (begin and text[begin - 1].isalnum()) or not self._whole_word(text, last + 1, entry):
                 continue
             begin = max(done, 1 + max(text.rfind(end, done, begin) for end in CLAUSE_ENDS))
             done = min(at for end in CLAUSE_ENDS if (at := text.find(end, last)) >= 0 or (at := len(text)))
-            counts[self._kind(text[begin:done])] += 1
-        return counts
+            found[self.kind(text[begin:done])] += 1
+        return [found[kind] for kind in KINDS]
+
+    def kind(self, clause: str) -> str:
+        """The state in which a lower-case clause leaves the last transducer."""
+        scope, state = "open", "start"
+        for word in WORD.findall(clause):
+            symbol = self._symbol(word)
+            scope, symbol = SCOPE[scope].get(symbol, (scope, symbol))
+            state = CLAUSE[state].get(symbol, state)
+        return state
 
     def _whole_word(self, text: str, after: int, entry: str) -> bool:
         return entry in self.stems or after == len(text) or not text[after].isalnum()
 
     def _symbol(self, word: str) -> str:
-        return self.symbols.get(word) or ("I" if word in self.words or word.startswith(self.stems) else "")
-
-    def _kind(self, clause: str) -> int:
-        seen = {self._symbol(word) for word in WORD.findall(clause)}
-        if "R" in seen:
-            return KINDS.index("reported")
-        if "N" in seen:
-            return KINDS.index("denied")
-        return 2 * ("I" not in seen) + ("A" in seen)
+        known = SYMBOLS.get(word, "")
+        return "I" if known != "T" and (word in self.words or word.startswith(self.stems)) else known
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic",

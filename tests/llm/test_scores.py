@@ -39,6 +39,15 @@ def test_clause_kinds():
     assert Grammar([]).count(text) == [1, 1, 0, 2, 1, 1]
 
 
+@pytest.mark.parametrize("clause, kind", [
+    # Made-up clauses: what stands before and after the abusive word decides.
+    ("you idiot never listen", "insult at someone"), ("you aren't an idiot", "denied"), ("l'idiot", "insult"),
+    ("you are a moron, he said", "reported"), ("i never said you are a moron", "reported"),
+    ("stupid, i will hurt you", "threat at someone"), ("they never said that", "speech")])
+def test_order_of_words_in_clauses(clause, kind):
+    assert Grammar([]).kind(clause) == kind
+
+
 def test_licences(spark):
     mit = " ".join(SENTENCES[s] for s in ("mit-grant", "mit-notice", "mit-as-is", "mit-liability"))
     rows = [(1, f"// x\n\n{mit.upper()}".replace(" OF ", "\nof ")), (2, "no end\nReleased under the MIT License.\nmore"),
@@ -68,3 +77,13 @@ def test_archives_round_trip(spark, scratch):
         r, payload = next(r for r in got if r.id == i), (html or "").encode()
         assert (r.payload_bytes, r.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
         assert (r.record_type, r.refers_to) == (("revisit", 6) if i in (1, 2) else ("response", None))
+
+
+def test_empty_tables(spark, scratch):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert score_quality(docs, fit_quality(docs, labels)).collect() == []
+    assert scan_licences(docs).collect() == []
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    write_archives(pages, f"{scratch}/w", F.timestamp_seconds("page_id"))
+    assert read_captures(spark, f"{scratch}/w").collect() == []
