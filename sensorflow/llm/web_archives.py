@@ -33,7 +33,8 @@ END = "\r\n\r\n"
 
 def write_archives(pages: DataFrame, path: str, captured_at: Column, id_col: str = "page_id", url_col: str = "url",
                    html_col: str = "html", revisit_bytes: int = 1000, archive_bytes: int = 16 << 20) -> None:
-    """Write one record per page below ``path``, in archives of about ``archive_bytes``.
+    """Write one record per page below ``path``, in archives of about ``archive_bytes``, at most eight
+    times that or a single page.
 
     Of pages with equal payloads of at least ``revisit_bytes``, the one with the largest id is a
     response and the others revisit it; all smaller payloads are responses.  Null html is an empty
@@ -45,12 +46,17 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, id_col: str
     rows = rows.withColumns({"bytes": F.octet_length("html"), "digest": F.sha1(F.col("html").cast("binary"))})
     payloads = rows.groupBy("digest", "bytes").agg(F.max("id").alias("original"), F.count("*").alias("n"))
     payloads = tables.keep(payloads, "payloads")
-    total, n = payloads.agg(F.coalesce(F.sum(F.col("bytes") * F.col("n")), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    mean = payloads.agg(F.sum(F.col("bytes") * F.col("n")) / F.sum("n")).first()[0] or 1.0
     originals = tables.keep(payloads.filter((F.col("n") > 1) & (F.col("bytes") >= revisit_bytes))
                             .select("digest", "original"), "originals")
-    per_archive = max(1, int(archive_bytes * n / max(1, total)))
-    (join_sized(rows, originals, ["digest"], "left").select(_record())
-     .write.option("lineSep", END).option("maxRecordsPerFile", per_archive).text(path))
+    records = join_sized(rows, originals, ["digest"], "left")
+    # The writer can only count records, so pages that are much longer than most go to archives of their
+    # own.  Each level is eight times as long as the one below; there are ten or so at most.
+    level = F.greatest(F.lit(0), F.floor(F.log(8.0, F.col("bytes") / mean)))
+    levels = [r[0] for r in payloads.select(level).distinct().collect()] or [0]
+    for at in levels:
+        (records.filter(level == at).select(_record()).write.mode("errorifexists" if at == levels[0] else "append")
+         .option("lineSep", END).option("maxRecordsPerFile", max(1, int(archive_bytes / (mean * 8 ** at)))).text(path))
 
 
 def _record() -> Column:

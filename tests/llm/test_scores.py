@@ -79,6 +79,15 @@ def test_archives_round_trip(spark, scratch):
         assert (r.record_type, r.refers_to) == (("revisit", 6) if i in (1, 2) else ("response", None))
 
 
+def test_long_pages_do_not_swell_archives(spark, scratch):
+    pages = spark.range(400).selectExpr("id AS page_id", "'http://a.example/' || id AS url",
+                                        "repeat('x', IF(id >= 380, 100000, 10) + int(id)) AS html")
+    write_archives(pages.coalesce(1), f"{scratch}/w", F.timestamp_seconds("page_id"), archive_bytes=100_000)
+    sizes = read_captures(spark, f"{scratch}/w").groupBy("archive").agg(F.sum("length").alias("bytes"), F.count("*").alias("n"))
+    assert sizes.agg(F.sum("n")).first()[0] == 400
+    assert sizes.filter("bytes > 800000 and n > 1").isEmpty()
+
+
 def test_empty_tables(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
