@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.executor import ship_by_value
+from sensorflow.llm.simhash import simhash_groups
 from sensorflow.llm.tables import WorkTables, labelled_sample
 
 ship_by_value(__name__)
@@ -167,14 +168,18 @@ def _beginnings(words: str, letters: int) -> Column:
 def abusive_stems(sample: DataFrame, least_texts: int) -> list[str]:
     """Words and beginnings of words (4 to 7 letters) that stand almost only in toxic texts.
 
-    An entry needs ``least_texts`` toxic texts, which must not be copies: of texts with the same opening
-    only one counts, or else all words of a much copied toxic text would pass.
+    An entry needs ``least_texts`` toxic texts.  Copies and near copies with the same label count as one
+    text that has the words of all, or else every word of a much copied toxic text would pass.
     """
+    numbered = WorkTables(sample.sparkSession, "stems").keep(
+        sample.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    copies = simhash_groups(numbered, "row").select("row", F.col("component_id").alias("copies"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     beginnings = [_beginnings("words", letters) for letters in (4, 5, 6, 7)]
     entries = F.array_distinct(F.concat(F.transform("words", lambda w: F.concat(w, F.lit("$"))), *beginnings))
-    different = sample.withColumn("opening", F.lower(F.substring("text", 1, 40))).dropDuplicates(["opening"])
-    counted = (different.select("label", words.alias("words")).select("label", F.explode(entries).alias("entry"))
+    different = (numbered.join(copies, "row").select("label", "copies", F.explode(words).alias("word"))
+                 .groupBy("label", "copies").agg(F.collect_set("word").alias("words")))
+    counted = (different.select("label", F.explode(entries).alias("entry"))
                .groupBy("entry").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
                .filter((F.col("toxic") >= least_texts) & (F.col("toxic") >= 0.97 * F.col("n")) & (F.col("entry") != "$")))
     # The sample bounds the number of entries.

@@ -48,6 +48,29 @@ def test_order_of_words_in_clauses(clause, kind):
     assert Grammar([]).kind(clause) == kind
 
 
+def fitted_on(spark, texts):
+    """A model fitted on ``(text, toxic)`` pairs."""
+    rows = [(i, text, toxic) for i, (text, toxic) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+
+
+def prose(rng, words):
+    return " ".join("".join(rng.choices("abcdefghij", k=8)) for _ in range(words))
+
+
+def test_words_are_learned_from_texts_that_begin_alike(spark):
+    # Made-up pages of one site, and near copies of one page; "zorbling" and "quuxish" are invented words.
+    rng = random.Random(1)
+    opening = "Welcome to the message board of our little town. "
+    page = prose(rng, 400)
+    texts = [(f"{opening}{prose(rng, 60)}. You zorbling!", 1) for _ in range(12)]
+    texts += [(f"{page} quuxish {i}", 1) for i in range(12)] + [(opening + prose(rng, 60), 0) for _ in range(40)]
+    stems = [s.rstrip("$") for s in fitted_on(spark, texts).stems]
+    assert any("zorbling".startswith(s) for s in stems)
+    assert not any("quuxish".startswith(s) for s in stems)
+
+
 def test_licences(spark):
     mit = " ".join(SENTENCES[s] for s in ("mit-grant", "mit-notice", "mit-as-is", "mit-liability"))
     rows = [(1, f"// x\n\n{mit.upper()}".replace(" OF ", "\nof ")), (2, "no end\nReleased under the MIT License.\nmore"),
