@@ -138,8 +138,8 @@ class Grammar:
         return entry in self.stems or after == len(text) or not text[after].isalnum()
 
     def _symbol(self, word: str) -> str:
-        known = SYMBOLS.get(word, "")
-        return "I" if known != "T" and (word in self.words or word.startswith(self.stems)) else known
+        # A learned word never replaces a built-in one: threats need their targets.
+        return SYMBOLS.get(word) or ("I" if word in self.words or word.startswith(self.stems) else "")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic",
@@ -147,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", lab
     """Learn stems and weights from at most about ``sample_rows`` labelled documents, drawn at random.
 
     Null labels are left out.  With labels of one kind only, or none, the built-in word lists and weights
-    stay.
+    stay.  So does the weight of each kind of clause that the sample lacks, in proportion to the bias.
     """
     tables = WorkTables(docs.sparkSession, "toxicity")
     sample = tables.keep(labelled_sample(tables, docs, labels, id_col, text_col, label_col, sample_rows), "sample")
@@ -158,7 +158,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", lab
     seen = tables.keep(sample.select("label", model.clauses(F.col("text")).alias("kinds")), "kinds")
     fitted = LogisticRegression(labelCol="label", regParam=1e-4, maxIter=50).fit(
         seen.select("label", array_to_vector("kinds").alias("features")))
-    return ToxicityModel(model.stems, float(fitted.intercept), [float(w) for w in fitted.coefficients])
+    examples = seen.agg(*[F.sum(F.col("kinds")[i]) for i in range(len(KINDS))]).first()
+    # Grown like the bias, built-in weights still make the same clauses toxic.  Without a bias against
+    # toxicity they need no growth.
+    growth = fitted.intercept / model.bias if fitted.intercept < 0 else 1.0
+    return ToxicityModel(model.stems, float(fitted.intercept), [
+        float(w) if n else growth * built_in for w, n, built_in in zip(fitted.coefficients, examples, model.weights)])
 
 
 def _beginnings(words: str, letters: int) -> Column:

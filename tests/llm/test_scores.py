@@ -71,6 +71,15 @@ def test_words_are_learned_from_texts_that_begin_alike(spark):
     assert not any("quuxish".startswith(s) for s in stems)
 
 
+def test_threats_count_after_fitting_on_insults(spark):
+    # Made-up sentences without a single threat.
+    texts = [(f"You are an idiot, number {i}.", 1) for i in range(20)] + [(f"Garden number {i}.", 0) for i in range(200)]
+    model = fitted_on(spark, texts)
+    asked = spark.createDataFrame([(1, "I will kill you"), (2, "I will water the garden"), (3, "He is not stupid. She said you are a moron.")],
+                                  "n int, text string")
+    assert [r[0] > 0.5 for r in asked.orderBy("n").select(model.score(F.col("text"))).collect()] == [True, False, False]
+
+
 def test_licences(spark):
     mit = " ".join(SENTENCES[s] for s in ("mit-grant", "mit-notice", "mit-as-is", "mit-liability"))
     rows = [(1, f"// x\n\n{mit.upper()}".replace(" OF ", "\nof ")), (2, "no end\nReleased under the MIT License.\nmore"),
