@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from sensorflow.llm.licence_table import RULES, SENTENCES
 from sensorflow.llm.text import whole
 
-# Sentences end at closing punctuation before white space or at an empty line; in the second reading
-# also at every line end, for notices that stand on a line of their own below unfinished text.
-BREAKS = {"wrapped": r"[.:;!?]+(?:\s+|$)|\n\s*\n", "lines": r"[.:;!?]+(?:[ \t]+|$)|\n"}
+# Sentences end at closing punctuation before white space or at an empty line.
+SENTENCE_END = r"[.:;!?]+(?:\s+|$)|\n\s*\n"
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -39,19 +38,21 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     may_match = reduce(Column.__or__, [F.contains(lowered, F.lit(word)) for word in anchor_words(sentences.values())])
     texts = docs.filter(may_match).select(
         F.col(id_col).alias("id"), F.xxhash64(whole(text_col)).alias("text_hash"), whole(text_col).alias("text"))
-    readings = F.array(*[F.struct(F.lit(name).alias("reading"), F.split("text", pattern).alias("parts"))
-                         for name, pattern in BREAKS.items()])
-    read = texts.select("id", "text_hash", F.explode(readings).alias("r")).select(
-        "id", "text_hash", "r.reading", F.posexplode("r.parts").alias("position", "part"))
-    found = (read.withColumn("wording", _bare(F.col("part")))
+    sentence = F.posexplode(F.split("text", SENTENCE_END)).alias("place", "text")
+    # A notice may stand on a line of its own below unfinished text, so the lines of a sentence count if
+    # the whole, as line 0, is not known.
+    parts = F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("line", "part")
+    found = (texts.select("id", "text_hash", sentence).select("id", "text_hash", "place", parts)
+             .withColumn("wording", _bare(F.col("part")))
              .join(known, "wording")
-             .groupBy("id", "text_hash", "reading")
-             .agg(F.array_sort(F.collect_list(F.struct("position", "sentence"))).alias("found"))
-             .select("id", "text_hash", F.struct(F.size("found").alias("n"), F.col("reading"),
-                                                 F.col("found.sentence").alias("sentences")).alias("best")))
-    # The reading that recognises more sentences counts.
-    return (found.groupBy("id", "text_hash").agg(F.max("best").alias("best"))
-            .select("id", "best.sentences", _matched(F.col("best.sentences"), rules).alias("matched"))
+             .groupBy("id", "text_hash", "place")
+             .agg(F.array_sort(F.collect_set(F.struct("line", "sentence"))).alias("lines"))
+             .withColumn("lines", F.when(F.col("lines")[0]["line"] == 0, F.filter("lines", lambda x: x.line == 0))
+                         .otherwise(F.col("lines")))
+             .groupBy("id", "text_hash")
+             .agg(F.array_sort(F.collect_list(F.struct("place", "lines"))).alias("found"))
+             .select("id", F.flatten("found.lines")["sentence"].alias("sentences")))
+    return (found.select("id", "sentences", _matched(F.col("sentences"), rules).alias("matched"))
             .select(F.col("id").alias(id_col), F.array_sort(F.array_distinct("matched.licences")).alias("licences"),
                     "sentences", F.filter(F.split("matched.rest", " "), lambda s: s != "").alias("unmatched")))
 

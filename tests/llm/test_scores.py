@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,14 @@ def test_licences(spark):
     assert got == {1: (["MIT"], []), 2: (["MIT"], []), 3: (["All-Rights-Reserved"], ["bsd-source"])}
 
 
+def test_notices_on_lines_of_their_own_join_wrapped_ones(spark):
+    bsd = "\n\n".join(textwrap.fill(SENTENCES[s], 70) for s in ("bsd-grant", "bsd-source", "bsd-binary"))
+    text = f"my project\nReleased under the MIT License.\n{bsd}"
+    docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    assert [(r.licences, r.sentences) for r in scan_licences(docs).collect()] == [
+        (["BSD-2-Clause", "MIT"], ["mit-released", "bsd-grant", "bsd-source", "bsd-binary"])]
+
+
 def test_loser_tree_merges_like_sorting():
     rng = random.Random(1)
     for _ in range(100):
