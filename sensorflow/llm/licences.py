@@ -21,6 +21,9 @@ from sensorflow.llm.text import whole
 
 # Sentences end at closing punctuation before white space or at an empty line.
 SENTENCE_END = r"[.:;!?]+(?:\s+|$)|\n\s*\n"
+# White space that ends no sentence: after an abbreviation before a number, and before an address set apart.
+ABBREVIATION = r"(?i)\b(v|ver|vers|no)\.\s+(?=\d)"
+ADDRESS = r"(?i)\bat\s+(?=https?://)"
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -38,7 +41,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     may_match = reduce(Column.__or__, [F.contains(lowered, F.lit(word)) for word in anchor_words(sentences.values())])
     texts = docs.filter(may_match).select(
         F.col(id_col).alias("id"), F.xxhash64(whole(text_col)).alias("text_hash"), whole(text_col).alias("text"))
-    sentence = F.posexplode(F.split("text", SENTENCE_END)).alias("place", "text")
+    sentence = F.posexplode(F.split(_joined("text"), SENTENCE_END)).alias("place", "text")
     # A notice may stand on a line of its own below unfinished text, so the lines of a sentence count if
     # the whole, as line 0, is not known.
     parts = F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("line", "part")
@@ -68,6 +71,11 @@ def anchor_words(wordings: Iterable[str]) -> list[str]:
     return anchors
 
 
+def _joined(text: str) -> Column:
+    """The text without white space that looks like the end of a sentence and is none."""
+    return F.regexp_replace(F.regexp_replace(text, ABBREVIATION, "$1 "), ADDRESS, "at ")
+
+
 def _bare(text: Column) -> Column:
     """Lower-case words and numbers, separated by single spaces."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))

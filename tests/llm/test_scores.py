@@ -98,6 +98,17 @@ def test_notices_on_lines_of_their_own_join_wrapped_ones(spark):
         (["BSD-2-Clause", "MIT"], ["mit-released", "bsd-grant", "bsd-source", "bsd-binary"])]
 
 
+def test_every_known_sentence_is_found_as_published(spark):
+    # Wrapped lines, with addresses set apart by empty lines.
+    rows = [(s, "Copyright 2020 A. Writer\n\n" + textwrap.fill(wording, 70).replace("at http", "at\n\n    http")
+             .replace("at\nhttp", "at\n\n    http") + "\n\nThe text goes on\n") for s, wording in SENTENCES.items()]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: r.sentences for r in found} == {s: [s] for s in SENTENCES}
+    mozilla = ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL "
+               "was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    assert scan_licences(spark.createDataFrame([(1, mozilla)], "doc_id long, text string")).first().licences == ["MPL-2.0"]
+
+
 def test_loser_tree_merges_like_sorting():
     rng = random.Random(1)
     for _ in range(100):
