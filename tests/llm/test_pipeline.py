@@ -43,6 +43,19 @@ def test_each_stage_rejects_its_documents_and_no_others(spark, folder):
     assert sorted({r.doc_id for r in pieces.collect()}, key=str) == left
 
 
+def test_missing_and_shared_ids(spark, folder):
+    # Made-up rows: one id for different texts, and copies, near copies and a benchmark passage without ids.
+    clean, near = "Roses and lilies grow by the wall", " ".join(WORDS[:-1]) + " other"
+    rows = [(1, clean), (1, f"Question: {PASSAGE}"), (None, "Old mills"), (None, "OLD mills"), (None, "Old mills"),
+            (None, " ".join(WORDS)), (None, near), (None, f"Answer: {PASSAGE}"), (2, "Boats"), (2, "Tall ships"), (3, "boats")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, folder)
+    left = sorted((str(r.doc_id), r.text.lower()[:9]) for r in docs.collect())
+    assert left == sorted([("1", "roses and"), ("2", "tall ship"), ("3", "boats"), ("None", "old mills"),
+                           ("None", " ".join(WORDS)[:9])])
+
+
 def test_empty_documents(spark, folder):
     empty = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
