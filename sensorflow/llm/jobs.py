@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.llm.conversations import repair_conversations
 from sensorflow.llm.decontamination import benchmark_hits
+from sensorflow.llm.digests import joined_sha256
 from sensorflow.llm.exact_dedup import exact_duplicates
 from sensorflow.llm.licences import scan_licences
 from sensorflow.llm.line_dedup import drop_repeated_lines
@@ -115,3 +117,18 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that ten or more of them share."""
     return drop_repeated_lines(read_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each of ``conversations(conv_id)``, which may have no ``turns`` left."""
+    report, repaired = repair_conversations(turns)
+    lines = repaired.withColumn("line", F.concat("role", F.lit(":"), "text"))
+    hashed = joined_sha256(lines, "conv_id", "place", "line", "repaired_sha256")
+    found = report.join(hashed.withColumnRenamed("conv_id", "same_id"), F.col("conv_id").eqNullSafe(F.col("same_id")),
+                        "left").drop("same_id")
+    known = conversations.select(F.col("conv_id").alias("known_id")).distinct()
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return known.join(found, F.col("known_id").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("known_id").alias("conv_id"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
