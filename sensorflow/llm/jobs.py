@@ -16,6 +16,7 @@ from sensorflow.llm.conversations import repair_conversations
 from sensorflow.llm.decontamination import benchmark_hits
 from sensorflow.llm.digests import joined_sha256
 from sensorflow.llm.exact_dedup import exact_duplicates
+from sensorflow.llm.lexical_search import index_documents, search_index
 from sensorflow.llm.licences import scan_licences
 from sensorflow.llm.line_dedup import drop_repeated_lines
 from sensorflow.llm.packing import pack_documents
@@ -24,6 +25,7 @@ from sensorflow.llm.simhash import simhash_groups
 from sensorflow.llm.tables import read_table
 from sensorflow.llm.token_counts import count_tokens
 from sensorflow.llm.toxicity import ToxicityModel, fit_toxicity
+from sensorflow.llm.vector_search import nearest_vectors
 from sensorflow.llm.web_archives import read_captures, write_archives
 from sensorflow.session import work_dir
 
@@ -132,3 +134,14 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
         F.col("known_id").alias("conv_id"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
         F.coalesce("audit", F.lit("")).alias("audit"),
         F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    index = index_documents(read_table(spark, folder, "documents"))
+    return search_index(index, read_table(spark, folder, "benchmark"))
