@@ -9,6 +9,7 @@ skipped.  All arithmetic is in whole numbers, so scores don't depend on how docu
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -44,16 +45,17 @@ class LexicalIndex:
     documents: int
 
 
-def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_docs: int = 4096,
-                    block_bytes: int = 32 << 20) -> LexicalIndex:
+def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_docs: int = 1024,
+                    block_bytes: int = 8 << 20) -> LexicalIndex:
     """Index every document with all terms of its whole text.
 
     Ids are whole numbers.  Null and empty texts have no terms and are never found.  Repeated rows are
     documents of their own.  A block has at most ``block_docs`` documents, and ends after ``block_bytes`` of text.
     """
     tables = WorkTables(docs.sparkSession, "lexical-index")
-    terms = docs.select(F.regexp_count(whole(text_col), F.lit(TERM)).cast("long").alias("n")).filter("n > 0")
-    documents, total = terms.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), whole(text_col).cast("binary").alias("text"))
+    counted = rows.select("text").mapInArrow(_term_counts, "documents long, terms long")
+    documents, total = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("documents", "terms")]).first()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Block(documents, total)
@@ -66,18 +68,23 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if block.ids:
             yield block.packed()
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), whole(text_col).cast("binary").alias("text"))
     return LexicalIndex(tables.keep(rows.mapInArrow(build, BLOCK), "blocks"), documents)
 
 
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have terms, and how many terms they have together."""
+    for batch in batches:
+        sizes = [len(text.as_py().translate(BARE).split()) for text in batch["text"]]
+        yield pa.RecordBatch.from_pylist([{"documents": sum(n > 0 for n in sizes), "terms": sum(sizes)}])
+
+
 class _Block:
     def __init__(self, documents: int, total: int):
         self.documents, self.total = documents, total
         self.numbers: dict[bytes, int] = {}
         self.ids: list[int | None] = []
         self.lengths: list[int] = []
-        self.found: list[int] = []
-        self.times: list[int] = []
+        self.found, self.times = array("I"), array("I")
         self.sizes: list[int] = []
         self.bytes = 0
 
@@ -87,15 +94,15 @@ class _Block:
             return
         counts = Counter(words)
         numbers = self.numbers
-        self.found += [numbers.setdefault(word, len(numbers)) for word in counts]
-        self.times += counts.values()
+        self.found.extend([numbers.setdefault(word, len(numbers)) for word in counts])
+        self.times.extend(counts.values())
         self.sizes.append(len(counts))
         self.ids.append(name)
         self.lengths.append(len(words))
         self.bytes += len(text)
 
     def packed(self) -> pa.RecordBatch:
-        times, found = np.array(self.times, np.int64), np.array(self.found)
+        times, found = np.array(self.times, np.int64), np.array(self.found, np.int32)
         # Long documents count for less; the product may pass 64 bits before the division.
         damping = np.array([50 + 50 * n * self.documents // self.total for n in self.lengths], np.int64)
         columns = np.repeat(np.arange(len(self.ids)), self.sizes)

@@ -2,7 +2,7 @@
 
 Each cell of the tree stores which of its four quarters hold weights, as bits, and how far the greatest
 weight in each lies below its own (Brisaboa et al., "Aggregated 2D range queries on clustered points",
-2016).  Weights are whole numbers above zero.
+2016).  Weights are whole numbers above zero and below 2 ** 31.
 """
 
 from __future__ import annotations
@@ -57,15 +57,14 @@ class Treap:
 
     def __init__(self, packed: PackedTreap):
         self.height = len(packed.quarters)
-        greatest, children, before, cells = [np.array([0, packed.top])], [np.zeros(4, np.int64)], 2, 1
+        greatest, children, before, cells = [np.array([0, packed.top], np.int32)], [np.zeros(4, np.int32)], 2, 1
         for bits, drop in zip(packed.quarters, packed.drops):
             used = np.unpackbits(np.frombuffer(bits, np.uint8))[:4 * cells]
             at = np.flatnonzero(used)
             size = len(drop) // len(at)
-            down = np.frombuffer(drop, f"u{size}").astype(np.int64)
-            greatest.append(greatest[-1][-cells:][at // 4] - down)
+            greatest.append(greatest[-1][-cells:][at // 4] - np.frombuffer(drop, f"u{size}").astype(np.int32))
             # A quarter's place among those in use is its rank in the bits.
-            children.append(np.where(used, before - 1 + np.cumsum(used, dtype=np.int64), 0))
+            children.append(np.where(used, before - 1 + np.cumsum(used, dtype=np.int32), 0).astype(np.int32))
             before, cells = before + len(at), len(at)
         self.greatest, self.children = np.concatenate(greatest), np.concatenate(children)
 
@@ -76,7 +75,7 @@ class Treap:
         first; ranges that can't reach ``least`` or the ``k`` best sums found are left out.  Ties with the
         last of the ``k`` are included.
         """
-        queue = [(0, 0, 0, np.zeros(1, np.int64), np.ones((1, len(rows)), np.int64))]
+        queue = [(0, 0, 0, np.zeros(1, np.int64), np.ones((1, len(rows)), np.int32))]
         columns, sums, turn = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
         while queue and (queue[0][0] == 0 or -queue[0][0] >= least):
             _, _, level, ranges, cells = heapq.heappop(queue)
