@@ -10,8 +10,8 @@ State per key is constant-size, and a batch's rows per key are bounded by the
 source's files-per-trigger limit.
 
 Deadline alerts use event-time timeouts on the arrival clock carried as
-data: a key's deadline fires when the watermark (the largest arrival seen)
-passes it, even if that key receives nothing more.
+data: a key's deadline fires with its next reading at or after it, or when a
+clock tick passes it, even if that key receives nothing more.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sensorflow.executor import ship_by_value
 from sensorflow.operators.alerts import ALERT_SUFFIX, DEFAULT_DELAY_MS
-from sensorflow.streaming.sources import after_watermark_drop_ticks
 
 ship_by_value(__name__)
 
@@ -51,6 +50,9 @@ DEADLINE_OUT = T.StructType([
     T.StructField("fired_ms", T.LongType()), T.StructField("deadline_ms", T.LongType()),
 ])
 
+# Pandas holds no later times, and a tick that ends a feed may lie beyond them.
+LAST_PANDAS_MS = pd.Timestamp.max.value // 1_000_000
+
 RUNNING_STATE = "n long, total double, first_ts long, last_seq long"
 WINDOW_STATE = "n long, recent array<double>, last_seq long"
 ALERT_STATE = "prev double, deadline long, last_seq long"
@@ -182,6 +184,8 @@ def alert_state(delay: int = DEFAULT_DELAY_MS, initial: float = 0.0, monitor: bo
     """Deadline alerts per sensor (optionally with the monitor's main and side rows)."""
 
     def run(key, pdfs, state):
+        if key[0] is None:
+            return
         current = state.get if state.exists else (initial, None, None)
         if state.hasTimedOut:
             prev, d, last_seq = current
@@ -252,20 +256,20 @@ def count_windows(readings: DataFrame, size: int, slide: int, full_only: bool) -
                                     WINDOW_STATE, "append", GroupStateTimeout.NoTimeout))
 
 
-def _clocked(readings: DataFrame) -> DataFrame:
-    """Watermark on the arrival clock; ticks advance it and are then dropped.
+def clocked(readings: DataFrame) -> DataFrame:
+    """Add ``clock``, by which clock ticks alone decide which timers of silent sensors are due.
 
-    It stays one millisecond behind, so that a reading which arrived together with the last one before
-    a restart is not late.
+    Arrival times may step back from one batch to the next, so a late reading can still cancel a timer that
+    another sensor's reading has passed.  A tick says that all earlier arrivals have landed.  A null time is
+    never late, so the engine keeps every reading.  Ticks stay in the result, with a null ``id``.
     """
-    return (readings.withColumn("__arrival", F.timestamp_millis(F.col("arrival_ms")))
-            .withWatermark("__arrival", "1 millisecond")
-            .filter(after_watermark_drop_ticks("__arrival")).drop("tick"))
+    clock = F.timestamp_millis(F.when(F.col("tick"), F.least("arrival_ms", F.lit(LAST_PANDAS_MS))))
+    return readings.withColumn("clock", clock).withWatermark("clock", "0 seconds").drop("tick")
 
 
 def deadline_alerts(readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
     """Rising-temperature alerts per sensor with event-time timers (``id, alert_ms, message``)."""
-    return (_clocked(readings).groupBy("id")
+    return (clocked(readings).groupBy("id")
             .applyInPandasWithState(alert_state(delay_ms), ALERT_OUT, ALERT_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
@@ -283,7 +287,7 @@ def deadline_traces(readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> Da
 def monitoring(readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS,
                freezing_below: float = 32.0) -> DataFrame:
     """Main readings, freezing warnings and alerts as channels of one stateful pass."""
-    return (_clocked(readings).groupBy("id")
+    return (clocked(readings).groupBy("id")
             .applyInPandasWithState(alert_state(delay_ms, monitor=True, freezing_below=freezing_below),
                                     MONITOR_OUT, ALERT_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))

@@ -137,3 +137,23 @@ def test_line_echo_stream_keeps_copies_and_skips_ticks(spark, scratch):
     got = sorted_rows(jobs.read_output(spark, out, jobs.ECHO_SCHEMA))
     exp = sorted((r.line_id, "stream1", r.line) for r in lines.collect())
     assert got == exp
+
+
+def test_alert_and_monitoring_streams_when_arrivals_step_back(spark, scratch):
+    # Made-up readings: the second batch starts before the first one ended, and a fall there cancels an alert.
+    landing = os.path.join(scratch, "landing")
+    sent = ["a, 1, 5", "b, 1, 7", "a, 1, 3", "b, 1, 8", "c, 1, 1", "a, 1, 4", "b, 1, 2", "c, 1, 0"]
+    lines = feed_rows(spark, sent, arrivals=[0, 9000, 4000, 9500, 30_000, 8000, 12_000, 36_000])
+    outs = {}
+    for name, job in (("alerts", jobs.rising_alerts_job), ("monitor", jobs.monitoring_job)):
+        outs[name] = os.path.join(scratch, name)
+    for lo in (0, 2, 5, 8):
+        land(lines.filter(f"line_id > {lo} AND line_id <= {lo + 3 - (lo == 0)}"), landing) if lo < 8 else close_feed(spark, landing)
+        for name, job in (("alerts", jobs.rising_alerts_job), ("monitor", jobs.monitoring_job)):
+            jobs.run_until_drained(job(feed_stream(spark, landing, 1), outs[name], outs[name] + "-checkpoint"))
+    parsed = ingest.candidate_rows(lines)
+    expected = sorted_rows(rising_alerts(parsed, plan_layout(parsed, key="id")))
+    assert sorted_rows(jobs.read_output(spark, outs["alerts"], jobs.keyed.ALERT_OUT)) == expected
+    monitor = jobs.read_output(spark, outs["monitor"], jobs.keyed.MONITOR_OUT)
+    assert sorted_rows(monitor.filter("channel = 'alert'"), ["id", "alert_ms", "message"]) == expected
+    assert [r[0] for r in sorted_rows(monitor.filter("channel = 'main'"), ["seq"])] == list(range(1, 9))
