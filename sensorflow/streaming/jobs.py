@@ -24,6 +24,7 @@ from sensorflow.operators.watermarks import bounded_candidate
 from sensorflow.sinks.topic import publish
 from sensorflow.sources.text_files import numbered
 from sensorflow.streaming import keyed, windows
+from sensorflow.streaming.process import RiseAndSilence, SensorFunction, process_by_sensor
 from sensorflow.streaming.sinks import BatchFiles, UpsertTable, Versions, batch_path
 from sensorflow.streaming.sources import stream_readings
 
@@ -282,6 +283,12 @@ def monitoring_job(lines: DataFrame, output: str, checkpoint: str) -> DataStream
     return _file_sink(keyed.monitoring(stream_readings(lines)), output, checkpoint, ["channel"])
 
 
+def sensor_function_job(lines: DataFrame, output: str, checkpoint: str,
+                        function: SensorFunction | None = None) -> DataStreamWriter:
+    """What a function of the caller's own yields per sensor; by default alarms on rises and on silence."""
+    return _file_sink(process_by_sensor(stream_readings(lines), function or RiseAndSilence()), output, checkpoint)
+
+
 # ---- keyed tables kept current --------------------------------------------------
 
 def latest_temperature_job(lines: DataFrame, table_root: str, checkpoint: str) -> DataStreamWriter:
