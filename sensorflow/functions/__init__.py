@@ -1,6 +1,6 @@
 """Column expressions shared by the operators (all JVM-side, no Python UDFs)."""
 
-from sensorflow.functions.parsing import parse_reading_fields, strip_control
+from sensorflow.functions.parsing import parsed_columns, strip_control
 from sensorflow.functions.text import tokens, with_double_text
 
-__all__ = ["parse_reading_fields", "strip_control", "tokens", "with_double_text"]
+__all__ = ["parsed_columns", "strip_control", "tokens", "with_double_text"]

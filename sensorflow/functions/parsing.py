@@ -15,8 +15,9 @@ The result is the columns ``id``, ``timestamp``, ``temperature`` and
 ``reason`` (null when the line is accepted, else ``missing_field``,
 ``bad_timestamp`` or ``bad_temperature`` - the first failure in that order).
 
-Parsing is the CPU-heavy step of every feed job, so it is one projection of
-built-in expressions, evaluated once per row.
+Parsing is the CPU-heavy step of every feed job.  It is a chain of projections of
+built-in expressions: the optimizer does not merge a step into the next one where
+that would evaluate it more than once per row.
 """
 
 from __future__ import annotations
@@ -42,45 +43,37 @@ def strip_control(col: Column) -> Column:
 
 def parse_temperature(text: Column) -> Column:
     """A finite decimal number from ``text`` as fields hold it, else null."""
-    stripped = strip_control(text)
+    return finite_number(strip_control(text))
+
+
+def finite_number(stripped: Column) -> Column:
     number = F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
     return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
-def parse_reading_fields(line: Column) -> dict[str, Column]:
-    """Column expressions ``id, timestamp, temperature, reason`` for a raw line.
+def parsed_columns(df: DataFrame, line: Column, *keep: Column) -> DataFrame:
+    """``keep`` columns plus ``id, timestamp, temperature, reason`` parsed from ``line``.
 
-    ``id``, ``timestamp`` and ``temperature`` are null when the line is rejected.
-    Select them in one projection: the shared pieces (the split, the stripped
-    fields, the casts) are then evaluated once per row by common-subexpression
-    elimination.
+    ``id``, ``timestamp`` and ``temperature`` are null when the line is rejected.  Filter on ``reason``
+    *after* an aggregate (such as the de-duplication) where possible: a filter placed directly on this
+    projection is pushed below it by the optimizer and evaluates the parse a second time.
     """
-    fields = F.split(line, ",", -1)
+    rows = df.select(*keep, line.alias("__line"))
+    names = rows.columns[:-1]
     # Trailing zero-length fields do not count: with trailing commas removed,
     # there are at least three fields exactly when two commas remain.
-    kept = F.rtrim(line, F.lit(","))
+    kept = F.rtrim("__line", F.lit(","))
     commas = F.length(kept) - F.length(F.replace(kept, F.lit(","), F.lit("")))
-    raw_ts = strip_control(F.get(fields, 1))
-    ts = F.when(raw_ts.rlike(INTEGER_PATTERN), raw_ts.try_cast("bigint"))
-    finite_temp = parse_temperature(F.get(fields, 2))
-    reason = (F.when(line.isNull() | (commas < 2), F.lit(MISSING_FIELD))
-              .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
-              .when(finite_temp.isNull(), F.lit(BAD_TEMPERATURE)))
-    accepted = reason.isNull()
-    return {
-        "id": F.when(accepted, strip_control(F.get(fields, 0))),
-        "timestamp": F.when(accepted, ts),
-        "temperature": F.when(accepted, finite_temp),
-        "reason": reason,
-    }
-
-
-def parsed_columns(df: DataFrame, line: Column, *keep: Column) -> DataFrame:
-    """``keep`` columns plus ``id, timestamp, temperature, reason`` parsed from ``line``.
-
-    Filter on ``reason`` *after* an aggregate (such as the de-duplication)
-    where possible: a filter placed directly on this projection is pushed
-    below it by the optimizer and evaluates the parse a second time.
-    """
-    parsed = parse_reading_fields(line)
-    return df.select(*keep, *[expr.alias(name) for name, expr in parsed.items()])
+    split = rows.select(*names, F.split("__line", ",", -1).alias("__fields"),
+                        F.coalesce(commas < 2, F.lit(True)).alias("__short"))
+    stripped = split.select(*names, "__short", *[strip_control(F.get("__fields", i)).alias(name)
+                                                 for i, name in enumerate(("__id", "__ts", "__temp"))])
+    numbers = F.when(F.col("__ts").rlike(INTEGER_PATTERN), F.col("__ts").try_cast("bigint"))
+    typed = stripped.select(*names, "__short", "__id", numbers.alias("__ts"),
+                            finite_number(F.col("__temp")).alias("__temp"))
+    reason = (F.when(F.col("__short"), F.lit(MISSING_FIELD)).when(F.col("__ts").isNull(), F.lit(BAD_TIMESTAMP))
+              .when(F.col("__temp").isNull(), F.lit(BAD_TEMPERATURE)))
+    judged = typed.select(*names, "__id", "__ts", "__temp", reason.alias("reason"))
+    accepted = F.col("reason").isNull()
+    return judged.select(*names, F.when(accepted, F.col("__id")).alias("id"), F.when(accepted, F.col("__ts")).alias("timestamp"),
+                         F.when(accepted, F.col("__temp")).alias("temperature"), "reason")

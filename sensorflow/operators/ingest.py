@@ -40,9 +40,18 @@ def parsed_feed(lines: DataFrame) -> DataFrame:
     return parsed.select("seq", "id", "timestamp", "temperature", "arrival_ms", "reason", "line")
 
 
+def only(parsed: DataFrame, condition: Column) -> DataFrame:
+    """The parsed rows that meet ``condition``.
+
+    A plain filter would be pushed below the parse and parse every line a second time; a generator isn't.
+    """
+    row = F.struct(*parsed.columns, condition.alias("__kept"))
+    return parsed.select(F.inline(F.filter(F.array(row), lambda r: r["__kept"]))).drop("__kept")
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """Accepted rows of ``parsed_feed`` (copies still present)."""
-    return parsed.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
+    return only(parsed.select(*READING_COLUMNS, "reason"), F.col("reason").isNull()).select(*READING_COLUMNS)
 
 
 def candidate_rows(lines: DataFrame) -> DataFrame:
@@ -134,11 +143,11 @@ def topic_readings(records: DataFrame) -> DataFrame:
 
     Producer retries are separate records at new offsets and each yields a row.
     """
-    return (parsed_topic(records).filter(F.col("reason").isNull())
+    return (only(parsed_topic(records), F.col("reason").isNull())
             .select("partition", "offset", "id", "timestamp", "temperature", "record_ms"))
 
 
 def topic_rejects(records: DataFrame) -> DataFrame:
     """Topic records whose value cannot be typed, with the decoded text and reason."""
-    return (parsed_topic(records).filter(F.col("reason").isNotNull())
+    return (only(parsed_topic(records), F.col("reason").isNotNull())
             .select("partition", "offset", "value_text", "reason"))

@@ -8,8 +8,11 @@ one ``explode`` instead of a union of two scans.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 HIGH = "high"
 LOW = "low"
@@ -56,21 +59,50 @@ def connect_comap(readings: DataFrame, threshold: float = 30.0) -> DataFrame:
     )
 
 
+# Per output, the condition that sends a row there and the columns that it emits.
+Rules = Mapping[str, tuple[Column, Mapping[str, Column]]]
+
+
+def route(rows: DataFrame, rules: Rules, tag: str = "output") -> DataFrame:
+    """Send each row to every output whose condition it meets, in one pass over the input.
+
+    The result has the output's name in ``tag`` and the columns of all outputs in order of first
+    appearance, null where an output lacks one.  Columns that outputs share must have one type.
+    """
+    types: dict[str, DataType] = {}
+    for name, (_, columns) in rules.items():
+        for field in rows.select(*[c.alias(n) for n, c in columns.items()]).schema:
+            if types.setdefault(field.name, field.dataType) != field.dataType:
+                raise ValueError(f"column {field.name} of output {name} is {field.dataType}, "
+                                 f"but {types[field.name]} in another")
+    branches = [F.when(condition, F.struct(F.lit(name).alias(tag), *[
+        columns.get(n, F.lit(None)).cast(t).alias(n) for n, t in types.items()]))
+        for name, (condition, columns) in rules.items()]
+    return rows.select(F.inline(F.filter(F.array(*branches), lambda x: x.isNotNull())))
+
+
+def feed_rules(freezing_below: float = 32.0, high_above: float = 30.0) -> Rules:
+    """Outputs for parsed feed lines: readings, cold and hot ones with a warning, and rejected lines."""
+    accepted, temperature, seq = F.col("reason").isNull(), F.col("temperature"), {"seq": F.col("seq")}
+    return {
+        MAIN: (accepted, seq | {"id": F.col("id"), "temperature": temperature}),
+        "freezing-warning": (accepted & (temperature < freezing_below), seq | {"text": F.lit(FREEZING_MESSAGE)}),
+        HIGH: (accepted & (temperature > high_above),
+               seq | {"id": F.col("id"), "temperature": temperature, "text": F.lit(WARNING_STATUS)}),
+        "rejected": (~accepted, seq | {"text": F.col("line")}),
+    }
+
+
 def freezing_monitor(readings: DataFrame, threshold: float = 32.0) -> DataFrame:
     """Main and side channels of the freezing monitor from a single pass.
 
     Every row goes to ``main`` as ``(seq, id, temperature)``; a row below
     ``threshold`` also emits ``(seq, 'Freezing warning')`` on ``side``.
     """
-    main = F.struct(F.lit(MAIN).alias("channel"), F.col("seq"), F.col("id"),
-                    F.col("temperature"), F.lit(None).cast("string").alias("message"))
-    side = F.struct(F.lit(SIDE).alias("channel"), F.col("seq"),
-                    F.lit(None).cast("string").alias("id"),
-                    F.lit(None).cast("double").alias("temperature"),
-                    F.lit(FREEZING_MESSAGE).alias("message"))
-    cold = F.col("temperature") < F.lit(threshold)
-    channels = F.when(cold, F.array(main, side)).otherwise(F.array(main))
-    return readings.select(F.inline(channels))
+    return route(readings, {
+        MAIN: (F.lit(True), {c: F.col(c) for c in ("seq", "id", "temperature")}),
+        SIDE: (F.col("temperature") < threshold, {"seq": F.col("seq"), "message": F.lit(FREEZING_MESSAGE)}),
+    }, tag="channel")
 
 
 def freezing_warnings(readings: DataFrame, threshold: float = 32.0) -> DataFrame:

@@ -97,6 +97,12 @@ def freezing_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return routing.freezing_monitor(readings(spark, folder))
 
 
+def feed_routing(spark: SparkSession, folder: str, rules: routing.Rules | None = None) -> DataFrame:
+    """Every distinct feed line on each output whose rule it meets, from one read of the feed."""
+    lines = ingest.parsed_feed(feed_lines(spark, folder)).dropDuplicates(["seq"])
+    return routing.route(lines, rules or routing.feed_rules())
+
+
 def freezing_warnings(spark: SparkSession, folder: str) -> DataFrame:
     return routing.freezing_warnings(repeated_readings(spark, folder)).dropDuplicates(["seq"])
 

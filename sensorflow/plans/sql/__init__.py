@@ -4,6 +4,7 @@ Each file is an independent, row-by-row formulation of what the job returns,
 over tables registered as views under their own names.  Files that start with
 ``-- uses: readings`` read the typed feed through the shared ``readings``
 query in ``readings.sql``; the loader prepends it as a common table expression.
+A job's name in braces stands for the query of that job.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import os
 import re
 
 _HERE = os.path.dirname(__file__)
+_JOB = re.compile(r"\{(\w+)\}")
 _USES = re.compile(r"^--\s*uses:\s*readings\s*$", re.MULTILINE)
 
 
@@ -28,7 +30,7 @@ def reference_sql_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB query for job ``name``."""
-    return expand_shared(_read(name))
+    return expand_shared(_JOB.sub(lambda job: reference_sql(job[1]), _read(name)))
 
 
 def expand_shared(body: str) -> str:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.operators.ingest import parsed_feed
+from sensorflow.operators.ingest import only, parsed_feed
 from sensorflow.sources.tables import FEED_SCHEMA, TEXT_LINES_SCHEMA, TOPIC_SCHEMA
 from sensorflow.sources.text_files import with_place
 
@@ -69,9 +69,8 @@ def stream_readings(lines: DataFrame) -> DataFrame:
     Ticks keep their arrival time and null reading fields; redelivered copies
     are still present (stateful operators skip a ``seq`` they have seen).
     """
-    parsed = parsed_feed(lines)
-    return (parsed.withColumn("tick", F.col("seq").isNull())
-            .filter(F.col("tick") | F.col("reason").isNull())
+    parsed = parsed_feed(lines).withColumn("tick", F.col("seq").isNull())
+    return (only(parsed, F.col("tick") | F.col("reason").isNull())
             .select("seq", "id", "timestamp", "temperature", "arrival_ms", "tick"))
 
 

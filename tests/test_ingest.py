@@ -1,15 +1,13 @@
 from pyspark.sql import functions as F
 
-from sensorflow.functions.parsing import parse_reading_fields
+from sensorflow.functions.parsing import parsed_columns
 from sensorflow.operators import ingest
 from tests.helpers import SAMPLE_LINES, feed_rows, sorted_rows
 
 
 def parse(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
-    p = parse_reading_fields(F.col("line"))
-    return [(r.id, r.timestamp, r.temperature, r.reason)
-            for r in df.select(*[e.alias(n) for n, e in p.items()]).collect()]
+    return [(r.id, r.timestamp, r.temperature, r.reason) for r in parsed_columns(df, F.col("line")).collect()]
 
 
 def test_field_rules(spark):

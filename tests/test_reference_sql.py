@@ -20,7 +20,7 @@ JOBS = {
     "latest_temperature": feed.latest_temperature, "temperature_direction": feed.temperature_direction,
     "prefix_filter": feed.prefix_filter, "split_by_threshold": feed.split_by_threshold,
     "select_high": feed.select_high, "select_low": feed.select_low,
-    "connect_comap": feed.connect_comap, "freezing_monitor": feed.freezing_monitor,
+    "connect_comap": feed.connect_comap, "feed_routing": feed.feed_routing, "freezing_monitor": feed.freezing_monitor,
     "freezing_warnings": feed.freezing_warnings,
     "jdbc_temperature_upsert": feed.jdbc_temperature_upsert,
     "word_count": text.word_count, "word_count_input_directory": text.word_count_input_directory,
