@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from sensorflow.operators import exports, ingest, words
 from sensorflow.operators.sequence import keyed_sequence, plan_layout
 from sensorflow.operators.watermarks import bounded_candidate
+from sensorflow.sinks.jdbc import upsert_latest
+from sensorflow.sinks.staged import StagingStore, publish_batch
 from sensorflow.sinks.topic import publish
 from sensorflow.sources.text_files import numbered
 from sensorflow.streaming import keyed, windows
@@ -304,6 +307,46 @@ def latest_temperature_result(spark: SparkSession, table_root: str) -> DataFrame
     return UpsertTable(table_root, ["id"]).current(spark, LATEST_SCHEMA)
 
 
+class _StoreBatch:
+    """Bring a batch's new last temperatures and its documents into the stores."""
+
+    def __init__(self, root: str, url: str | None, target: str, properties: dict | None, hashes, index):
+        self.newest = UpsertTable(os.path.join(root, "newest"), ["id"])
+        self.job, self.url, self.target, self.properties = root, url, target, properties
+        self.hashes, self.index = hashes, index
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        readings = batch.filter(~F.col("tick")).drop("tick").dropDuplicates(["seq"]).persist()
+        try:
+            # A copy of an old line may come after newer ones and must not bring its temperature back.
+            before = self.newest.current(spark, LATEST_SCHEMA, before=batch_id).select("id", F.col("seq").alias("held"))
+            latest = exports.latest_per_key(readings).join(before, "id", "left").filter("held is null or seq > held")
+            self.newest(latest.select(*LATEST_SCHEMA.fieldNames()), batch_id)
+            changed = spark.read.schema(LATEST_SCHEMA).parquet(batch_path(self.newest.changes, batch_id))
+            if self.url:
+                upsert_latest(changed, self.url, self.target, self.properties, job=self.job, batch_id=batch_id)
+            if self.hashes:
+                publish_batch(exports.hash_fields(changed), self.hashes, batch_id)
+            if self.index:
+                publish_batch(exports.documents(readings), self.index, batch_id)
+        finally:
+            readings.unpersist()
+
+
+def store_sync_job(lines: DataFrame, root: str, checkpoint: str, url: str | None = None, target: str = "temperatures",
+                   properties: dict | None = None, hashes: Callable[[], StagingStore] | None = None,
+                   index: Callable[[], StagingStore] | None = None) -> DataStreamWriter:
+    """Keep a relational table, a key-value hash and a search index current from one read of the feed.
+
+    Each store is optional.  ``url`` names the database; ``hashes`` and ``index`` connect to the others.  The
+    table and the hash hold every sensor's last temperature, the index one document per reading with ``seq`` as
+    its id.  A batch appears in a store as a whole, and one sent again, even after later ones, changes nothing.
+    ``root`` is a folder for the job's own notes, and names the job in the database.
+    """
+    return _foreach(stream_readings(lines), _StoreBatch(root, url, target, properties, hashes, index), checkpoint)
+
+
 # ---- windows ------------------------------------------------------------------
 
 def arrival_window_job(lines: DataFrame, output: str, checkpoint: str, size_ms: int = 15_000,

@@ -1,9 +1,13 @@
 import json
 import os
 
+import pytest
+
 from sensorflow.operators import exports, ingest, words
 from sensorflow.plans import text, writes
-from sensorflow.sinks import jdbc, keyvalue, labelled, search
+from sensorflow.sinks import jdbc, keyvalue, labelled, search, staged
+from sensorflow.streaming import jobs
+from sensorflow.streaming.sources import feed_stream, land
 from tests.helpers import SAMPLE_LINES, _order_key, feed_rows, sorted_rows
 
 
@@ -112,3 +116,48 @@ def test_stores_filled_from_a_folder_of_tables(spark, scratch):
         assert len(file.readlines()) == 4
     writes.write_documents(spark, scratch, os.path.join(scratch, "bulk"))
     assert spark.read.text(os.path.join(scratch, "bulk")).count() == 2 * len(SAMPLE_LINES)
+
+
+def test_stores_kept_current_from_a_live_feed(spark, scratch):
+    # Made-up readings; an old line comes again after newer ones.
+    url, props = "jdbc:derby:memory:live;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc._execute(spark, url, props, ['CREATE TABLE temperatures ("sensor" VARCHAR(64), "temp" DOUBLE)',
+                                      "INSERT INTO temperatures VALUES ('a', 0), ('a', 1), ('old', 2)"])
+    stores = {name: staged.FolderStore(os.path.join(scratch, name)) for name in ("hashes", "index")}
+    lines = feed_rows(spark, ["a, 1, 1.5", "b, 1, 2", "a, 1, 3", "junk", "c, 1, 4", "b, 1, 5"])
+    batches = [lines.filter("line_id <= 3"), lines.filter("line_id in (1, 4, 5)"), lines.filter("line_id = 6")]
+    landing, notes, checkpoint = (os.path.join(scratch, n) for n in ("landing", "notes", "checkpoint"))
+    options = {"properties": props, "hashes": lambda: stores["hashes"], "index": lambda: stores["index"]}
+    for batch in batches:
+        land(batch, landing)
+        jobs.run_until_drained(jobs.store_sync_job(feed_stream(spark, landing), notes, checkpoint, url, **options))
+
+    def contents():
+        table = sorted_rows(spark.read.jdbc(url, "temperatures", properties=props))
+        hashes = stores["hashes"].current(spark, "hash string, field string, value string", ["hash", "field"])
+        index = stores["index"].current(spark, "seq long, sensor_id string, temperature string", ["seq"])
+        return table, sorted_rows(hashes, ["field", "value"]), sorted_rows(index)
+
+    expected = ([("a", 3.0), ("a", 3.0), ("b", 5.0), ("c", 4.0), ("old", 2.0)], [("a", "3.0"), ("b", "5.0"), ("c", "4.0")],
+                [(1, "a", "1.5"), (2, "b", "2.0"), (3, "a", "3.0"), (5, "c", "4.0"), (6, "b", "5.0")])
+    assert contents() == expected
+    # The first batch is sent again after the last one.
+    first = exports.latest_per_key(ingest.candidate_rows(batches[0]))
+    jdbc.upsert_latest(first, url, properties=props, job=notes, batch_id=0)
+    staged.publish_batch(exports.hash_fields(first), options["hashes"], 0)
+    assert contents() == expected
+
+
+def test_a_failed_task_publishes_nothing(spark, scratch):
+    class Failing(staged.FolderStore):
+        def stage(self, batch_id, part, rows):
+            super().stage(batch_id, part, rows)
+            if part == 1:
+                raise OSError("made up: the store is gone")
+
+    rows = spark.range(20, numPartitions=2).selectExpr("id", "string(id) AS value")
+    with pytest.raises(Exception, match="the store is gone"):
+        staged.publish_batch(rows, lambda: Failing(scratch), 0)
+    assert staged.FolderStore(scratch).last_batch() == -1
+    staged.publish_batch(rows, lambda: staged.FolderStore(scratch), 0)
+    assert staged.FolderStore(scratch).current(spark, "id long, value string", ["id"]).count() == 20
