@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import tiktoken
+import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -83,12 +84,12 @@ def _build(kind: str, definition: bytes) -> tuple[Callable[[str], np.ndarray], n
         pieces = sentencepiece.SentencePieceProcessor(model_proto=definition)
         return lambda text: np.array(pieces.encode(text, num_threads=1), np.uint32), None
     spec = json.loads(definition)
-    if _is_plain_byte_level(spec):
-        return _byte_level(spec)
-    import tokenizers
-
     library = tokenizers.Tokenizer.from_buffer(definition)
-    return lambda text: np.array(library.encode(text, add_special_tokens=False).ids, np.uint32), None
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return _byte_level(spec, encode) if _is_plain_byte_level(spec) else (encode, None)
 
 
 def _with_starts(encode: Callable, lengths: np.ndarray, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +124,7 @@ def _merges_in_id_order(model: dict) -> bool:
     return bool((np.diff(ids) > 0).all())
 
 
-def _byte_level(spec: dict) -> tuple[Callable[[str], np.ndarray], np.ndarray]:
+def _byte_level(spec: dict, library: Callable[[str], np.ndarray]) -> tuple[Callable[[str], np.ndarray], np.ndarray]:
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     byte_of = _bytes_by_letter()
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items()
@@ -136,7 +137,11 @@ def _byte_level(spec: dict) -> tuple[Callable[[str], np.ndarray], np.ndarray]:
 
     def encode(text: str) -> np.ndarray:
         found = {s for s in special if s in text}
-        return encoding.encode_to_numpy(text, allowed_special=found, disallowed_special=())
+        try:
+            return encoding.encode_to_numpy(text, allowed_special=found, disallowed_special=())
+        except ValueError:
+            # Its pattern fails on a very long run of white space, which the other library splits by hand.
+            return library(text)
 
     return encode, lengths
 

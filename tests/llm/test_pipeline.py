@@ -12,7 +12,7 @@ PASSAGE = "a train leaves the town at noon and another one an hour later"
 ROWS = [(1, "Plain text about gardens"), (2, "plain TEXT about gardens"), (3, " ".join(WORDS)),
         (4, " ".join(WORDS[:-1]) + " other"), (5, "We met. You are an idiot."), (6, f"Question: {PASSAGE}, is it late?"),
         (7, None), (8, ""), (9, "Bridges cross the river in three places"), (9, "Bridges cross the river in three places"),
-        (None, "A page that has no number"), (None, "You idiot!")]
+        (None, "A page that has no number"), (None, "You idiot!"), (10, "Lakes" + " " * 1_200_000 + "freeze over")]
 REJECTED = {"toxicity": [5, None], "exact copies": [1, 7, 9], "near copies": [4], "benchmark passages": [6]}
 
 

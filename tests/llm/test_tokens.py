@@ -33,6 +33,11 @@ def test_spliced_chunks_give_the_ids_of_the_whole_text(file, ids):
         assert encoder.encode(text, chunk=rng.choice([1, 7, 40]), overlap=rng.choice([1, 5])).tolist() == ids(text)
 
 
+@pytest.mark.parametrize("text", [" " * 1_200_000 + "x", "a\t" + "\t" * 1_200_000, "b" + "\n" * 1_200_000 + " y", " \n\t" * 500_000 + "z end"])
+def test_very_long_white_space(file, ids, text):
+    assert TokenEncoder(file).encode(text).tolist() == ids(text)
+
+
 def test_count_tokens(spark, file, ids):
     docs = spark.createDataFrame([*enumerate(TEXTS), (None, "a")], "doc_id long, text string")
     got = sorted(map(tuple, count_tokens(docs, file, limit=3).collect()), key=str)
