@@ -19,7 +19,7 @@ from sensorflow.llm.exact_dedup import exact_duplicates
 from sensorflow.llm.lexical_search import index_documents, search_index
 from sensorflow.llm.licences import scan_licences
 from sensorflow.llm.line_dedup import drop_repeated_lines
-from sensorflow.llm.packing import pack_documents
+from sensorflow.llm.packing import bucketed, pack_documents
 from sensorflow.llm.quality import QualityModel, fit_quality, score_quality
 from sensorflow.llm.simhash import simhash_groups
 from sensorflow.llm.tables import read_table
@@ -94,7 +94,8 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents cut into training sequences of 1024 tokens or a smaller power of two."""
-    return with_checksums(pack_documents(read_table(spark, folder, "documents"), byte_bpe_file()))
+    pieces = pack_documents(read_table(spark, folder, "documents"), byte_bpe_file())
+    return with_checksums(bucketed(pieces, f"{work_dir(spark, 'packing')}/buckets"))
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

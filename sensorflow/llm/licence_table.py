@@ -45,6 +45,10 @@ SENTENCES = {
                   "distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                  "promote products derived from this software without specific prior written permission.",
+    "bsd-author-name": "The name of the author may not be used to endorse or promote products derived from this software "
+                       "without specific prior written permission.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following "
+                       "acknowledgement:",
     # Apache 2.0 file header
     "apache-2-header": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-2-comply": "you may not use this file except in compliance with the License.",
@@ -59,22 +63,57 @@ SENTENCES = {
     "lgpl-3-header": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
                      "License as published by the Free Software Foundation, either version 3 of the License, or (at "
                      "your option) any later version.",
+    "gpl-2-only-header": "you can redistribute it and/or modify it under the terms of the GNU General Public License version "
+                         "2 as published by the Free Software Foundation.",
+    "gpl-2-only-terms": "you can redistribute it and/or modify it under the terms of version 2 of the GNU General Public "
+                        "License as published by the Free Software Foundation.",
+    "gpl-3-only-header": "you can redistribute it and/or modify it under the terms of the GNU General Public License version "
+                         "3 as published by the Free Software Foundation.",
+    "lgpl-2-header": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                     "published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any "
+                     "later version.",
+    "agpl-3-header": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                     "later version.",
     # Others
+    "epl-2-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                    "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "bsl-grant": "Distributed under the Boost Software License, Version 1.0.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+                  "and to alter it and redistribute it freely, subject to the following restrictions:",
     "mpl-2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
 }
 
+# Names that licensees put in, as patterns over lower-case words, and what the sentences above have there.
+VARIABLE_PARTS = [
+    (r"^neither the names? of .+ nor the names of (?:its|their|the|other) contributors may",
+     "neither the name of the copyright holder nor the names of its contributors may"),
+    (r"^in no event shall .+ be liable for any claim damages or other",
+     "in no event shall the authors or copyright holders be liable for any claim damages or other"),
+]
+
 RULES = [
     ("MIT", ["mit-grant", "mit-notice", "mit-as-is", "mit-liability"]),
     ("MIT", ["mit-grant", "mit-notice"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-author-name"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-2-header", "apache-2-comply", "apache-2-copy"]),
     ("Apache-2.0", ["apache-2-header", "apache-2-comply"]),
     ("ISC", ["isc-grant"]),
     ("GPL-2.0-or-later", ["gpl-2-header"]),
     ("GPL-3.0-or-later", ["gpl-3-header"]),
+    ("GPL-2.0-only", ["gpl-2-only-header"]),
+    ("GPL-2.0-only", ["gpl-2-only-terms"]),
+    ("GPL-3.0-only", ["gpl-3-only-header"]),
+    ("LGPL-2.1-or-later", ["lgpl-2-header"]),
     ("LGPL-3.0-or-later", ["lgpl-3-header"]),
+    ("AGPL-3.0-or-later", ["agpl-3-header"]),
+    ("EPL-2.0", ["epl-2-header"]),
+    ("BSL-1.0", ["bsl-grant"]),
+    ("Zlib", ["zlib-grant"]),
     ("MPL-2.0", ["mpl-2-header"]),
     ("Unlicense", ["unlicense-grant"]),
     ("MIT", ["mit-released"]),

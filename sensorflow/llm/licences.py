@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.llm.licence_table import RULES, SENTENCES
+from sensorflow.llm.licence_table import RULES, SENTENCES, VARIABLE_PARTS
 from sensorflow.llm.text import whole
 
 # Sentences end at closing punctuation before white space or at an empty line.
@@ -24,6 +24,11 @@ SENTENCE_END = r"[.:;!?]+(?:\s+|$)|\n\s*\n"
 # White space that ends no sentence: after an abbreviation before a number, and before an address set apart.
 ABBREVIATION = r"(?i)\b(v|ver|vers|no)\.\s+(?=\d)"
 ADDRESS = r"(?i)\bat\s+(?=https?://)"
+FOUNDATION = r"(?i)\bFoundation;\s+(?=either\s)"
+# Marks that comments of source files begin, go on and end with.  A line of nothing else is an empty line.
+COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/|\*+|//+|#+|;+|--+|%+|<!--|@?rem\b|dnl\b)|(?:\*+/|-->)[ \t\r]*$"
+# A copyright line ends a sentence even where it has no full stop.
+COPYRIGHT_LINE = r"(?im)^(.*\bcopyright\b.*\b(?:19|20)\d\d\b.*)$"
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -46,7 +51,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # the whole, as line 0, is not known.
     parts = F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("line", "part")
     found = (texts.select("id", "text_hash", sentence).select("id", "text_hash", "place", parts)
-             .withColumn("wording", _bare(F.col("part")))
+             .withColumn("wording", _general(_bare(F.col("part"))))
              .join(known, "wording")
              .groupBy("id", "text_hash", "place")
              .agg(F.array_sort(F.collect_set(F.struct("line", "sentence"))).alias("lines"))
@@ -72,8 +77,15 @@ def anchor_words(wordings: Iterable[str]) -> list[str]:
 
 
 def _joined(text: str) -> Column:
-    """The text without white space that looks like the end of a sentence and is none."""
-    return F.regexp_replace(F.regexp_replace(text, ABBREVIATION, "$1 "), ADDRESS, "at ")
+    """The text without comment marks, and without white space that looks like the end of a sentence and is none."""
+    steps = [(COMMENT_MARKS, ""), (COPYRIGHT_LINE, "$1\n\n"), (ABBREVIATION, "$1 "), (ADDRESS, "at "),
+             (FOUNDATION, "Foundation, ")]
+    return reduce(lambda t, step: F.regexp_replace(t, *step), steps, F.col(text))
+
+
+def _general(bare: Column) -> Column:
+    """The sentence with the names that licensees put in replaced by those of the table."""
+    return reduce(lambda t, step: F.regexp_replace(t, *step), VARIABLE_PARTS, bare)
 
 
 def _bare(text: Column) -> Column:

@@ -7,7 +7,7 @@ bitmap of the lines it keeps, 64 lines to a word, with only the words that lose
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.llm.tables import WorkTables, join_sized
@@ -51,6 +51,17 @@ def _line_keys(text: Column) -> Column:
         line != "", F.struct(F.xxhash64(line).alias("hash"), F.hash(line).alias("check"))))
 
 
+def first_occurrences(lines: DataFrame) -> DataFrame:
+    """Where each line first stands in each document.
+
+    Ranges of ``(hash, document)`` spread a line that is found everywhere over many tasks.  Each task reads its
+    lines in order of document and position, and passes on the first of every run.
+    """
+    in_order = Window.partitionBy(*LINE, *DOC).orderBy("position")
+    dealt = lines.repartitionByRange(*LINE, *DOC)
+    return dealt.withColumn("nth", F.row_number().over(in_order)).filter("nth = 1").drop("nth")
+
+
 def keep_bitmaps(keys: DataFrame, tables: WorkTables, min_documents: int, keep_first: bool) -> DataFrame:
     """``(id, text_hash, keep, n_dropped)`` for documents that lose lines.
 
@@ -58,8 +69,7 @@ def keep_bitmaps(keys: DataFrame, tables: WorkTables, min_documents: int, keep_f
     """
     lines = (keys.select(*DOC, F.posexplode("keys").alias("position", "key")).filter("key is not null")
              .select("key.hash", "key.check", *DOC, "position"))
-    dealt = lines.repartitionByRange(*LINE, *DOC).sortWithinPartitions(*LINE, *DOC, "position")
-    once = dealt.groupBy(*LINE, *DOC).agg(F.min("position").alias("position"))
+    once = first_occurrences(lines)
     place = F.struct(*DOC, "position")
     counted = once.groupBy(*LINE).agg(F.count("*").alias("n"), *([F.min(place).alias("first")] if keep_first else []))
     repeated = tables.keep(counted.filter(F.col("n") >= min_documents).drop("n"), "repeated-lines")

@@ -29,7 +29,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
 
     A document's ids end with ``end_id``, which ``doc_tokens`` counts, so null and empty texts have
     one piece of one id.  ``ids`` holds little-endian unsigned 32-bit numbers.  ``sequence_length``
-    is a power of two.  Repeated rows are packed each; an empty table gives no pieces.
+    is a power of two.  Sequence ids ascend from bucket to bucket.  Repeated rows are packed each; an empty table gives no pieces.
     """
     encoder = TokenEncoder(tokenizer, docs.sparkSession)
 
@@ -42,14 +42,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
 
     rows = docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"))
     schema = rows.selectExpr("id", "0L AS start", "0L AS length", "binary('') AS ids", "0L AS doc_tokens").schema
+    # The bucket stands above the bits that up to eight million tasks number their rows with.
+    bucket = F.shiftleft(F.log2("length").cast("long"), 56)
     return rows.mapInArrow(pack, schema).select(
         F.col("id").alias(id_col), "start", "length", "ids", "doc_tokens",
-        F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+        (bucket + F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
 
-def write_buckets(pieces: DataFrame, path: str) -> None:
-    """Write packed sequences with one folder for each length."""
+def bucketed(pieces: DataFrame, path: str) -> DataFrame:
+    """Write packed sequences with one folder for each length, from which batches can be drawn, and read them back."""
     pieces.write.partitionBy("length").parquet(path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(*pieces.columns)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:

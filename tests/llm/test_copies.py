@@ -11,7 +11,7 @@ import xxhash
 from sensorflow.llm import golomb
 from sensorflow.llm.decontamination import benchmark_hits
 from sensorflow.llm.exact_dedup import exact_duplicates
-from sensorflow.llm.line_dedup import drop_repeated_lines
+from sensorflow.llm.line_dedup import drop_repeated_lines, first_occurrences
 from sensorflow.llm.simhash import near_stars, simhash_groups
 
 PROSE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
@@ -93,6 +93,15 @@ def test_lines_shared_by_documents(docs, keep_first):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_first_occurrences_are_read_from_sorted_lines(spark):
+    # Made-up places of lines: the first of each line in each document, whatever the order of arrival.
+    rows = [(h, 0, d, 0, p) for h in (5, 7) for d in (1, 2, None) for p in (4, 2, 9)]
+    first = first_occurrences(spark.createDataFrame(rows, "hash long, check int, id long, text_hash long, position int"))
+    assert sorted(map(tuple, first.collect()), key=str) == sorted({(h, 0, d, 0, 2) for h, _, d, _, _ in rows}, key=str)
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan and "Sort [hash" in plan and "hashpartitioning" not in plan
+
+
 def test_benchmark_hits(spark, docs):
     items = [(1, "ZERO one two-three four five six seven eight nine ten"), (2, "Été"), (3, "a, menu"), (None, "last"),
              (4, None), (5, "!"), (2, "Été")]

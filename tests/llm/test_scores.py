@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.llm import jobs
-from sensorflow.llm.licence_table import SENTENCES
+from sensorflow.llm.licence_table import RULES, SENTENCES
 from sensorflow.llm.licences import scan_licences
 from sensorflow.llm.loser_tree import LoserTree
 from sensorflow.llm.quality import fit_quality, score_quality
@@ -109,6 +109,19 @@ def test_every_known_sentence_is_found_as_published(spark):
     assert scan_licences(spark.createDataFrame([(1, mozilla)], "doc_id long, text string")).first().licences == ["MPL-2.0"]
 
 
+@pytest.mark.parametrize("first, mark, last", [("", "", ""), ("/*", " * ", " */"), ("", "// ", ""), ("", "# ", "")])
+def test_licences_in_file_headers(spark, first, mark, last):
+    # Made-up headers, one for each rule: a copyright line, then the wrapped sentences.
+    def header(sentences):
+        words = " ".join(SENTENCES[s] for s in sentences).replace("the copyright holder nor", "the University of X nor")
+        lines = ["Copyright (c) 2020 A. Writer", "", *textwrap.wrap(words, 70)]
+        return "\n".join([first, *[(mark + line).rstrip() for line in lines], last, "", "int main"])
+
+    rows = [(i, name, header(sentences)) for i, (name, sentences) in enumerate(RULES)]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, name string, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == {i: [name] for i, name, _ in rows}
+
+
 def test_loser_tree_merges_like_sorting():
     rng = random.Random(1)
     for _ in range(100):

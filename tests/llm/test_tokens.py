@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import tokenizers
 
-from sensorflow.llm.packing import pack_documents, piece_lengths
+from sensorflow.llm.packing import bucketed, pack_documents, piece_lengths
 from sensorflow.llm.token_counts import count_tokens
 from sensorflow.llm.tokenizers import TokenEncoder
 
@@ -45,9 +45,11 @@ def test_count_tokens(spark, file, ids):
     assert got == sorted([(i, len((t or "").encode()), len(ids(t)), len(ids(t)) > 3) for i, t in rows], key=str)
 
 
-def test_packed_pieces_cover_each_document_once(spark, file, ids):
+def test_packed_pieces_cover_each_document_once(spark, file, ids, scratch):
     docs = spark.createDataFrame([*enumerate(TEXTS)], "doc_id long, text string")
-    rows = pack_documents(docs, file, sequence_length=64).collect()
+    rows = bucketed(pack_documents(docs, file, sequence_length=64), f"{scratch}/buckets").collect()
+    lengths = [r.length for r in sorted(rows, key=lambda r: r.sequence_id)]
+    assert lengths == sorted(lengths) and f"length={lengths[0]}" in os.listdir(f"{scratch}/buckets")
     assert len({r.sequence_id for r in rows}) == len(rows)
     for i, text in enumerate(TEXTS):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
