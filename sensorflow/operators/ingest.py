@@ -27,8 +27,8 @@ from sensorflow.functions.parsing import parsed_columns
 READING_COLUMNS = ["seq", "id", "timestamp", "temperature", "arrival_ms"]
 
 
-def parsed_feed(lines: DataFrame) -> DataFrame:
-    """Parse every feed row (copies included): reading columns plus ``reason`` and ``line``.
+def parsed_feed(lines: DataFrame, *keep: str) -> DataFrame:
+    """Parse every feed row (copies included): reading columns plus ``reason``, ``line`` and those to ``keep``.
 
     Reading fields are null on rejected rows (``reason`` not null).
     """
@@ -36,8 +36,8 @@ def parsed_feed(lines: DataFrame) -> DataFrame:
         lines, F.col("line"),
         F.col("line_id").alias("seq"),
         F.unix_millis(F.col("arrived_at")).alias("arrival_ms"),
-        F.col("line"))
-    return parsed.select("seq", "id", "timestamp", "temperature", "arrival_ms", "reason", "line")
+        F.col("line"), *keep)
+    return parsed.select("seq", "id", "timestamp", "temperature", "arrival_ms", "reason", "line", *keep)
 
 
 def only(parsed: DataFrame, condition: Column) -> DataFrame:

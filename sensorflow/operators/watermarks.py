@@ -98,3 +98,29 @@ def late_readings(marked: DataFrame, size_s: int = 15, slide_s: int = 5) -> Data
     """Readings late for every window containing them (late for the one ending last)."""
     return (marked.filter(late_for_all(size_s, slide_s))
             .select("seq", "id", "timestamp", "temperature", WATERMARK))
+
+
+def delay_losses(readings: DataFrame, layout: SeqLayout, delays_ms: list[int], size_s: int = 15,
+                 slide_s: int = 5) -> DataFrame:
+    """For each watermark delay, how many readings and windows would be lost or wrong.
+
+    All delays share one running maximum of event time: a reading is late for a window under the delays up
+    to the time by which that maximum has passed the window's end.  Columns: ``delay_ms, late_pairs,
+    late_readings, missing_windows, wrong_windows``.
+    """
+    marked = global_running_max(readings, layout, F.col("timestamp"), out="newest")
+    pairs = expand_windows(marked.select("id", "timestamp", "temperature", "newest"), "timestamp", size_s, slide_s)
+    # Milliseconds of the largest timestamps need more than 64 bits.
+    passed = (F.col("newest").cast("decimal(20,0)") - F.col("window_end")) * 1000 + 1
+    last = F.col("window_start") + slide_s > F.col("timestamp")
+    pairs = pairs.select("id", "window_start", "temperature", passed.alias("passed"), last.alias("last"))
+    late = [F.coalesce(F.col("passed") >= delay, F.lit(False)) for delay in delays_ms]
+    counts = [F.struct(F.count_if(x).alias("pairs"), F.count_if(x & F.col("last")).alias("readings"),
+                       F.min(F.when(~x, F.col("temperature"))).alias("published")).alias(f"d{i}") for i, x in enumerate(late)]
+    windows = pairs.groupBy("id", "window_start").agg(F.min("temperature").alias("lowest"), *counts)
+    sums = [F.struct(
+        F.lit(delay).cast("long").alias("delay_ms"), *[F.coalesce(F.sum(f"d{i}.{c}"), F.lit(0)).alias(f"late_{c}") for c in ("pairs", "readings")],
+        F.count_if(F.col(f"d{i}.published").isNull()).alias("missing_windows"),
+        F.count_if(F.col(f"d{i}.published") > F.col("lowest")).alias("wrong_windows")).alias(f"d{i}")
+        for i, delay in enumerate(delays_ms)]
+    return windows.agg(*sums).select(F.inline(F.array(*[f"d{i}" for i in range(len(delays_ms))])))

@@ -204,6 +204,22 @@ def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return watermarks.window_corrections(_marked(spark, folder, watermarks.bounded_candidate(1000)))
 
 
+def watermark_delays(spark: SparkSession, folder: str, delays_ms: tuple[int, ...] = (
+        1, 1000, 3000, 10_000, 30_000, 60_000, 300_000, 600_000)) -> DataFrame:
+    """What each watermark delay would cost the live sliding minimum."""
+    return watermarks.delay_losses(parsed_readings(spark, folder), feed_layout(spark, folder), list(delays_ms))
+
+
+def gateway_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each gateway delivered, repeated and garbled, and how far it lags behind."""
+    return reports.gateway_report(ingest.parsed_feed(feed_lines(spark, folder), "feed"))
+
+
+def fleet_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole fleet's temperatures every 15 seconds."""
+    return reports.fleet_timeline(readings(spark, folder))
+
+
 def window_summary(spark: SparkSession, folder: str) -> DataFrame:
     return windows.arrival_summary(readings(spark, folder))
 

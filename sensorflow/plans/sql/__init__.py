@@ -13,7 +13,7 @@ import os
 import re
 
 _HERE = os.path.dirname(__file__)
-_JOB = re.compile(r"\{(\w+)\}")
+_JOB = re.compile(r"\(\{(\w+)\}\)")
 _USES = re.compile(r"^--\s*uses:\s*readings\s*$", re.MULTILINE)
 
 
@@ -30,7 +30,7 @@ def reference_sql_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB query for job ``name``."""
-    return expand_shared(_JOB.sub(lambda job: reference_sql(job[1]), _read(name)))
+    return expand_shared(_JOB.sub(lambda job: f"({reference_sql(job[1])})", _read(name)))
 
 
 def expand_shared(body: str) -> str:

@@ -30,6 +30,11 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     return words.tokenize(text_lines(spark, folder))
 
 
+def word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words stand on which lines of which text file."""
+    return words.word_index(text_lines(spark, folder))
+
+
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of the streaming running count: count so far per non-empty word occurrence.
 

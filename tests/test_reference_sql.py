@@ -39,6 +39,8 @@ JOBS = {
     "reading_messages": feed.reading_messages, "index_documents": feed.index_documents,
     "topic_reformat": topic.topic_reformat, "hash_upsert": feed.hash_upsert,
     "late_window_corrections": feed.late_window_corrections, "window_summary": feed.window_summary,
+    "watermark_delays": feed.watermark_delays, "gateway_report": feed.gateway_report,
+    "fleet_timeline": feed.fleet_timeline, "word_index": text.word_index,
     "sensor_outages": feed.sensor_outages, "sensor_report": feed.sensor_report,
     "store_reconciliation": feed.store_reconciliation,
 }
