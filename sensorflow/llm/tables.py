@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from sensorflow.session import work_dir
 from sensorflow.storage import delete
 
-# A side with at most this many (narrow) rows is broadcast: some tens of MB at most.
+# A side is broadcast if it has at most this many rows and bytes of files.
 BROADCAST_ROWS = 400_000
+BROADCAST_BYTES = 32 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,11 +40,13 @@ class WorkTables:
 
 def join_sized(big: DataFrame, small: DataFrame, on: Column | list[str], how: str,
                max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join with a written table ``small``: broadcast it if its row count allows, else shuffle both.
+    """Join with a written table ``small``: broadcast it if its rows and bytes allow, else shuffle both.
 
     The shuffled form leaves a hot key to the engine's skew handling, which splits it over tasks.
     """
-    return big.join(F.broadcast(small) if small.count() <= max_rows else small, on, how)
+    held = int(small._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    fits = held <= BROADCAST_BYTES and small.count() <= max_rows
+    return big.join(F.broadcast(small) if fits else small, on, how)
 
 
 def labelled_sample(tables: WorkTables, docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
