@@ -31,14 +31,14 @@ def rolling_reduce(readings: DataFrame, layout: SeqLayout, step: int = 10,
     """The reduce ``(acc, next) -> (id, acc.timestamp + step, next.temperature + add)``.
 
     Its closed form: the first reading passes unchanged; reading ``n > 1`` gets
-    ``first timestamp + step * (n - 1)`` and its own temperature plus ``add``.
+    ``first timestamp + step * (n - 1)`` and its own temperature plus ``add``.  A timestamp beyond 64 bits is null.
     """
     seq = keyed_sequence(readings, layout, dedupe=dedupe)
     first = F.col("n") == 1
     return seq.select(
         "seq", "id",
         F.when(first, F.col("timestamp"))
-         .otherwise(F.col("first_time") + F.lit(step) * (F.col("n") - 1)).alias("timestamp"),
+         .otherwise(F.try_add("first_time", F.lit(step) * (F.col("n") - 1))).alias("timestamp"),
         F.when(first, F.col("temperature"))
          .otherwise(F.col("temperature") + F.lit(add)).alias("temperature"))
 

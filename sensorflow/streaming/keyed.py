@@ -94,11 +94,13 @@ def rolling_reduce_state(step: int = 10, add: float = 20.0):
             first_ts = int(pdf["timestamp"].iloc[0])
         pos = np.arange(n + 1, n + len(pdf) + 1)
         first = pos == 1
-        ts = np.where(first, pdf["timestamp"].to_numpy(), first_ts + step * (pos - 1))
+        ts = pd.array(np.where(first, pdf["timestamp"].to_numpy(), first_ts + step * (pos - 1)), dtype="Int64")
+        # Sums beyond 64 bits have wrapped around.
+        ts[~first & (first_ts > np.iinfo(np.int64).max - step * (pos - 1))] = pd.NA
         temp = np.where(first, pdf["temperature"].to_numpy(), pdf["temperature"].to_numpy() + add)
         state.update((n + len(pdf), total, first_ts, int(pdf["seq"].iloc[-1])))
         yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "id": key[0],
-                            "timestamp": ts.astype("int64"), "temperature": temp})
+                            "timestamp": ts, "temperature": temp})
     return run
 
 

@@ -2,13 +2,20 @@
 
 import os
 
-from sensorflow.operators import ingest, rolling
+import pytest
+from pyspark.sql import functions as F
+
+from sensorflow.functions.text import table_function
+from sensorflow.operators import exports, ingest, rolling, watermarks, windows, words
 from sensorflow.operators.alerts import alert_deadlines, rising_alerts
 from sensorflow.operators.sequence import plan_layout
 from sensorflow.streaming import jobs
 from sensorflow.streaming.sinks import UpsertTable
-from sensorflow.streaming.sources import close_feed, feed_stream, land, raw_line_stream
-from tests.helpers import feed_rows, sorted_rows
+from sensorflow.sources.tables import TEXT_LINES_SCHEMA, TOPIC_SCHEMA
+from sensorflow.streaming.sources import (
+    close_feed, feed_stream, land, raw_line_stream, text_stream, topic_stream,
+)
+from tests.helpers import EPOCH, feed_rows, sorted_rows
 
 
 def made_up_lines(n=240):
@@ -157,3 +164,82 @@ def test_alert_and_monitoring_streams_when_arrivals_step_back(spark, scratch):
     monitor = jobs.read_output(spark, outs["monitor"], jobs.keyed.MONITOR_OUT)
     assert sorted_rows(monitor.filter("channel = 'alert'"), ["id", "alert_ms", "message"]) == expected
     assert [r[0] for r in sorted_rows(monitor.filter("channel = 'main'"), ["seq"])] == list(range(1, 9))
+
+
+def keyed(parsed):
+    return plan_layout(parsed, key="id")
+
+
+# Each job with the schema of its files and its batch form.
+FILE_JOBS = {
+    "rolling reduce": (jobs.rolling_reduce_job, jobs.keyed.READING_OUT, lambda p: rolling.rolling_reduce(p, keyed(p))),
+    "count tumbling": (jobs.count_tumbling_job, jobs.keyed.COUNT_OUT, lambda p: rolling.count_tumbling_max(p, keyed(p))),
+    "arrival windows": (lambda *a: jobs.arrival_window_job(*a, slide_ms=5000), jobs.windows.WINDOW_MS_OUT, windows.sliding_min_arrival),
+}
+
+
+@pytest.mark.parametrize("name", FILE_JOBS)
+def test_file_jobs_equal_their_batch_forms(spark, scratch, name):
+    job, schema, batch = FILE_JOBS[name]
+    lines = lines_with_copies(spark)
+    lines = lines.unionByName(feed_rows(spark, ["late, 9223372036854775800, 1"] * 3, start_id=900, arrivals=[170_000] * 3))
+    out = replay(spark, scratch, lines, job, close=True)
+    assert sorted_rows(jobs.read_output(spark, out, schema)) == sorted_rows(batch(ingest.candidate_rows(lines)))
+
+
+def test_latest_temperatures_and_watermarked_windows(spark, scratch):
+    lines = lines_with_copies(spark)
+    parsed = ingest.candidate_rows(lines)
+    out = replay(spark, f"{scratch}/latest", lines, jobs.latest_temperature_job)
+    assert sorted_rows(jobs.latest_temperature_result(spark, out)) == sorted_rows(exports.latest_per_key(parsed))
+    exact = replay(spark, f"{scratch}/exact", lines, lambda df, o, c: jobs.exact_watermark_job(df, o + "-state", o, c)[0], close=True)
+    got = sorted_rows(jobs.windows.ExactWatermarkMin(exact + "-state", exact, F.lit(0)).result(spark))
+    marked = watermarks.with_watermark(parsed, plan_layout(parsed), watermarks.bounded_candidate(1000))
+    assert got == sorted_rows(watermarks.watermarked_min(marked))
+    native = jobs.read_output(spark, replay(spark, f"{scratch}/native", lines, jobs.native_watermark_job, close=True), jobs.windows.WINDOW_S_OUT)
+    # The engine's watermark is looser, so it loses no window that the exact one keeps.
+    assert {r[:2] for r in got} <= {r[:2] for r in sorted_rows(native)}
+
+
+def test_word_jobs(spark, scratch):
+    # Made-up lines with repeated words, empty tokens and an empty line.
+    texts = ["one two  two", "", "two Two three ", "one", "three two one"]
+    lines = spark.createDataFrame([(i, "f", i, EPOCH, t) for i, t in enumerate(texts, 1)], TEXT_LINES_SCHEMA)
+    for lo in (0, 3):
+        land(lines.filter(f"line_id > {lo} AND line_id <= {lo + 3}"), f"{scratch}/landing")
+        for name, job in (("running", jobs.running_word_count_job), ("totals", jobs.word_totals_job)):
+            jobs.run_until_drained(job(text_stream(spark, f"{scratch}/landing"), f"{scratch}/{name}", f"{scratch}/{name}-checkpoint"))
+    seen, running = {}, []
+    for i, text in enumerate(texts, 1):
+        for position, word in enumerate(text.rstrip(" ").split(" ")):
+            if word:
+                seen[word] = seen.get(word, 0) + 1
+                running.append((i, position, word, seen[word]))
+    assert sorted_rows(jobs.running_word_count_result(spark, f"{scratch}/running")) == running
+    assert sorted_rows(jobs.word_totals_result(spark, f"{scratch}/totals")) == sorted(seen.items())
+
+
+def test_a_callers_splitter_on_tables_and_streams(spark, scratch):
+    pairs = table_function(lambda line: [(line[i:i + 2], i) for i in range(len(line) - 1)], "struct<pair string, place int>")
+    lines = spark.createDataFrame([(1, "f", 1, EPOCH, "abab"), (2, "f", 2, EPOCH, ""), (3, "f", 3, EPOCH, None)], TEXT_LINES_SCHEMA)
+    land(lines, f"{scratch}/landing")
+    split = lambda df: df.select("line_id", F.inline(pairs(F.col("line"))))
+    writer = split(text_stream(spark, f"{scratch}/landing")).writeStream.option("checkpointLocation", f"{scratch}/c")
+    jobs.run_until_drained(writer.format("parquet").option("path", f"{scratch}/out"))
+    assert sorted_rows(spark.read.parquet(f"{scratch}/out")) == sorted_rows(split(lines)) == [(1, "ab", 0), (1, "ab", 2), (1, "ba", 1)]
+    index = words.word_index(lines, table_function(lambda line: line.split("b")))
+    assert sorted_rows(index) == [("", "f", 2, [1, 2]), ("a", "f", 2, [1])]
+
+
+def test_topic_jobs(spark, scratch):
+    # Made-up records: good ones, a broken one and a missing value.
+    values = [b"a, 1, 2.5", None, b"junk", b"b, 2, 10000000"]
+    records = spark.createDataFrame([(None, v, "sensortest", 0, i, EPOCH, 0) for i, v in enumerate(values)], TOPIC_SCHEMA)
+    for lo in (0, 2):
+        land(records.filter(f"offset >= {lo} AND offset < {lo + 2}"), f"{scratch}/landing")
+        for name, job in (("typed", jobs.topic_ingest_job), ("texts", jobs.topic_reformat_job)):
+            jobs.run_until_drained(job(topic_stream(spark, f"{scratch}/landing"), f"{scratch}/{name}", f"{scratch}/{name}-checkpoint"))
+    read = lambda path, schema: sorted_rows(jobs.BatchFiles(f"{scratch}/{path}").read(spark, schema))
+    assert read("typed/readings", jobs.TOPIC_READINGS_SCHEMA) == sorted_rows(ingest.topic_readings(records))
+    assert read("typed/rejects", jobs.TOPIC_REJECTS_SCHEMA) == sorted_rows(ingest.topic_rejects(records))
+    assert [r[2] for r in read("texts/messages", jobs.MESSAGES_SCHEMA)] == ["SensorReading(a,1,2.5)", "SensorReading(b,2,1.0E7)"]
