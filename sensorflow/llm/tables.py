@@ -44,7 +44,7 @@ def join_sized(big: DataFrame, small: DataFrame, on: Column | list[str], how: st
 
     The shuffled form leaves a hot key to the engine's skew handling, which splits it over tasks.
     """
-    held = int(small._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    held = int(str(small._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     fits = held <= BROADCAST_BYTES and small.count() <= max_rows
     return big.join(F.broadcast(small) if fits else small, on, how)
 
