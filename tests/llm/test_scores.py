@@ -18,11 +18,19 @@ from sensorflow.llm.toxicity import Grammar, ToxicityModel, fit_toxicity
 from sensorflow.llm.web_archives import read_captures, write_archives
 
 
-@pytest.mark.parametrize("job, label, least", [(jobs.quality_scores, "quality", 0.97), (jobs.toxicity_scores, "toxic", 0.95)])
-def test_held_out_accuracy(spark, data_root, job, label, least):
+def test_held_out_quality(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
-    scored = job(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").filter("held_out")
-    assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > least
+    scored = jobs.quality_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").filter("held_out")
+    assert scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.97
+
+
+def test_toxic_texts_are_found_and_clean_ones_left_alone(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    scored = jobs.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").filter("held_out")
+    found, toxic, both, right = scored.agg(
+        F.sum("predicted"), F.sum("toxic"), F.sum(F.col("predicted") * F.col("toxic")),
+        F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()
+    assert both / toxic > 0.9 and both / found > 0.95 and right > 0.95
 
 
 def test_scores_without_labels(spark):
@@ -72,6 +80,20 @@ def test_words_are_learned_from_texts_that_begin_alike(spark):
     assert not any("quuxish".startswith(s) for s in stems)
 
 
+def test_word_families_are_abusive_only_together(spark):
+    # Invented words: "zorb" begins one word of many clean texts, and three different words of toxic ones.
+    rng = random.Random(2)
+
+    def text(related):
+        return f"{prose(rng, 60)} " + ", ".join("zorb" + "".join(rng.choices("klmnopqr", k=6)) for _ in range(related))
+
+    model = fitted_on(spark, [(text(3), 1) for _ in range(40)] + [(text(1), 0) for _ in range(80)])
+    assert model.families == ["zorb"] and "zorb" not in model.stems
+    asked = spark.createDataFrame([(1, "zorbka zorbla zorbma"), (2, "zorbka zorbka zorbka"), (3, "zorbka, xzorbla, zorbma")],
+                                  "n int, text string")
+    assert [r[0] > 0.5 for r in asked.orderBy("n").select(model.score(F.col("text"))).collect()] == [True, False, False]
+
+
 def test_threats_count_after_fitting_on_insults(spark):
     # Made-up sentences without a single threat.
     texts = [(f"You are an idiot, number {i}.", 1) for i in range(20)] + [(f"Garden number {i}.", 0) for i in range(200)]
