@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from sensorflow.plans import feed, reference_sql, text, topic
+from sensorflow.plans import feed, reference_sql, text, topic, writes
 from tests.helpers import _order_key
 
 JOBS = {
@@ -42,7 +42,7 @@ JOBS = {
     "watermark_delays": feed.watermark_delays, "gateway_report": feed.gateway_report,
     "fleet_timeline": feed.fleet_timeline, "word_index": text.word_index,
     "sensor_outages": feed.sensor_outages, "sensor_report": feed.sensor_report,
-    "store_reconciliation": feed.store_reconciliation,
+    "store_reconciliation": feed.store_reconciliation, "readings_history": writes.readings_history,
 }
 TABLES = ["reading_lines", "sensor_topic", "text_lines", "temperatures", "hash_entries"]
 
