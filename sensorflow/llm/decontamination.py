@@ -5,7 +5,9 @@ fingerprint (Schleimer et al., "Winnowing", 2003).  A document and a benchmark i
 ``span`` words therefore share a fingerprint, and documents without one are done.  In the others, the
 hits are extended: all windows of ``span`` words are looked up among those of the benchmark.
 
-Word sequences are compared by two 64-bit hashes; all work stays in built-in expressions.
+Word sequences are compared by two 64-bit hashes; all work stays in built-in expressions.  A passage may
+occur in any number of items, so a hit carries only the name of its set of items.  The sets are looked
+up once per document.
 """
 
 from __future__ import annotations
@@ -53,12 +55,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         .select(*DOC).distinct(), "suspects")
 
     windows = tables.keep(_windows(items, sizes).filter(F.col("size") == F.least("n_words", F.lit(span)))
-                          .groupBy("size", "a", "b").agg(F.collect_set("id").alias("items")), "windows")
+                          .groupBy("size", "a", "b").agg(F.array_sort(F.collect_set("id")).alias("items"))
+                          .withColumn("item_set", F.md5(F.to_json("items").cast("binary"))), "windows")
+    item_sets = tables.keep(windows.select("item_set", "items").dropDuplicates(["item_set"]), "item-sets")
     suspected = join_sized(texts.withColumn("text_hash", F.xxhash64("text")), _renamed(suspects), _same_doc(),
                            "left_semi")
-    hits = join_sized(_windows(_with_words(suspected.select("id", "text")), sizes), windows, ["size", "a", "b"],
-                      "inner")
-    found = tables.keep(_extended(hits), "found")
+    hits = join_sized(_windows(_with_words(suspected.select("id", "text")), sizes), windows.drop("items"),
+                      ["size", "a", "b"], "inner")
+    found = tables.keep(_listed(tables.keep(_extended(hits), "extended"), item_sets), "found")
     return (join_sized(sketches.drop("prints"), _renamed(found), _same_doc(), "left")
             .select(F.col("id").alias(id_col), F.col("n_words").cast("long").alias("n_words"),
                     F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -139,11 +143,18 @@ def _windows(df: DataFrame, sizes: list[int]) -> DataFrame:
 
 
 def _extended(hits: DataFrame) -> DataFrame:
-    """Join the windows found in each document into stretches and add up their words."""
+    """Join the windows found in each document into stretches, add up their words and name their item sets."""
     end = F.col("start") + F.col("size")
     before = F.max(end).over(Window.partitionBy(*DOC).orderBy("start", "size")
                              .rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.greatest(end - F.greatest("start", F.coalesce(before, F.lit(0))), F.lit(0))
     return (hits.withColumn("fresh", fresh).groupBy(*DOC)
-            .agg(F.sum("fresh").alias("n_hit"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
+            .agg(F.sum("fresh").alias("n_hit"), F.collect_set("item_set").alias("item_sets")))
+
+
+def _listed(found: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """Replace the names of each document's item sets by the items."""
+    named = found.select(*DOC, "n_hit", F.explode("item_sets").alias("item_set"))
+    return (join_sized(named, item_sets, ["item_set"], "inner").groupBy(*DOC)
+            .agg(F.max("n_hit").alias("n_hit"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))

@@ -124,6 +124,22 @@ def test_benchmark_hits(spark, docs):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_phrase_in_thousands_of_benchmark_items(spark):
+    # Made-up items that all hold one phrase, and hundreds with a second one.
+    phrase, second = " ".join(f"common{i}" for i in range(14)), " ".join(f"other{i}" for i in range(12))
+    items = [(i, f"item{i} {phrase}" + (f" {second}" if i % 10 == 0 else "")) for i in range(3000)]
+    texts = [(i, f"x {phrase} y") for i in range(300)] + [(300, f"{second}. {phrase}"), (301, second[:60])]
+    got = benchmark_hits(spark.createDataFrame(texts, "doc_id long, text string"),
+                         spark.createDataFrame(items, "item_id long, text string"))
+    every, tenth = sorted(str(i) for i, _ in items), sorted(str(i) for i, _ in items[::10])
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in got.collect()}
+    assert all(found[i] == (14, every) for i in range(300))
+    assert found[300] == (26, every) and found[301] == (0, [])
+    second_only = benchmark_hits(spark.createDataFrame([(1, second)], "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, text string")).first()
+    assert (second_only.n_hit, second_only["items"]) == (12, tenth)
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, simhash_groups, drop_repeated_lines,
                                       lambda d: benchmark_hits(d, d.withColumnRenamed("doc_id", "item_id"))])
 def test_empty_tables(docs, operator):
