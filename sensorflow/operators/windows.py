@@ -13,6 +13,7 @@ Count windows need each row's position per key; they build on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -20,9 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.executor import ship_by_value
+from sensorflow.operators.ingest import drop_rejected
 
 ship_by_value(__name__)
 
+ROWS_PER_TASK = 500_000
+
 
 def window_starts(t: Column, size: int, slide: int) -> Column:
     """Array of the starts of all windows of ``size`` every ``slide`` containing ``t``.
@@ -77,20 +81,30 @@ def event_time_sliding_min(readings: DataFrame, size_s: int = 15, slide_s: int =
     return windowed_min(readings, "timestamp", size_s, slide_s)
 
 
-def arrival_summary(readings: DataFrame, size_ms: int = 15_000, slide_ms: int = 5_000) -> DataFrame:
+def arrival_summary(rows: DataFrame, size_ms: int = 15_000, slide_ms: int = 5_000) -> DataFrame:
     """Count, maximum, mean, first and last temperature per sensor and arrival-time window.
 
-    ``readings`` holds each reading once.  First and last follow ``seq``.  Every aggregate combines
-    before the shuffle, so a hot sensor costs one partial row per window and map task.
+    Copies of a reading count once, and rejected lines (``reason`` set) not at all.  First and last follow ``seq``.
+
+    Readings are dealt out to tasks by ``seq``, a bounded number to each, so that a task's memory does not grow
+    with the feed.  Each task sums up its readings in panes, the stretches between two window bounds, and only
+    panes are repeated for the windows that share them: a hot sensor costs one row per window and task.
     """
-    expanded = expand_windows(readings.select("seq", "id", "arrival_ms", "temperature"), "arrival_ms",
-                              size_ms, slide_ms, "window_start_ms", "window_end_ms")
-    return (expanded.groupBy("id", "window_start_ms", "window_end_ms")
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.max("temperature").alias("max_temperature"),
-                 F.avg("temperature").alias("avg_temperature"),
-                 F.min_by("temperature", "seq").alias("first_temperature"),
-                 F.max_by("temperature", "seq").alias("last_temperature")))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.select("seq").count() / ROWS_PER_TASK))
+    pane = F.col("arrival_ms") - F.pmod("arrival_ms", F.lit(math.gcd(size_ms, slide_ms)))
+    dealt = rows.withColumn("task", F.pmod(F.xxhash64("seq"), F.lit(tasks)).cast("int")).repartitionById(tasks, F.col("task"))
+    panes = (drop_rejected(dealt.dropDuplicates(["task", "seq"])).groupBy("task", "id", pane.alias("pane_ms"))
+             .agg(F.count(F.lit(1)).alias("n"), F.max("temperature").alias("most"), F.sum("temperature").alias("total"),
+                  F.min("seq").alias("first_seq"), F.min_by("temperature", "seq").alias("first"),
+                  F.max("seq").alias("last_seq"), F.max_by("temperature", "seq").alias("last")))
+    return (expand_windows(panes, "pane_ms", size_ms, slide_ms, "window_start_ms", "window_end_ms")
+            .repartition(tasks, "id", "window_start_ms")
+            .groupBy("id", "window_start_ms", "window_end_ms")
+            .agg(F.sum("n").alias("readings"),
+                 F.max("most").alias("max_temperature"),
+                 (F.sum("total") / F.sum("n")).alias("avg_temperature"),
+                 F.min_by("first", "first_seq").alias("first_temperature"),
+                 F.max_by("last", "last_seq").alias("last_temperature")))
 
 
 def arrival_reduce(readings: DataFrame, reducer: Callable[[float, float], float],
