@@ -58,16 +58,29 @@ WINDOW_STATE = "n long, recent array<double>, last_seq long"
 ALERT_STATE = "prev double, deadline long, last_seq long"
 
 
+# Readings of a key that are turned into output rows at a time.
+SLICE_ROWS = 10_000
+
+
 def _fresh_rows(pdfs, last_seq):
-    """Concatenate a key's chunks, sort by seq, drop copies and already-seen rows."""
-    frames = [p for p in pdfs if len(p)]
+    """Concatenate a key's chunks, sort by seq, drop copies and already-seen rows.
+
+    Only numbers are kept: the key's name is known, and would be the largest column.
+    """
+    frames = []
+    for pdf in pdfs:
+        pdf = pdf.drop(columns=["id", "clock"], errors="ignore")
+        if last_seq is not None:
+            pdf = pdf[pdf["seq"] > last_seq]
+        if len(pdf):
+            frames.append(pdf)
     if not frames:
         return None
-    pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
-    pdf = pdf.drop_duplicates("seq")
-    if last_seq is not None:
-        pdf = pdf[pdf["seq"] > last_seq]
-    return pdf if len(pdf) else None
+    pdf = pd.concat(frames, ignore_index=True)
+    frames.clear()
+    if not pdf["seq"].is_monotonic_increasing:
+        pdf = pdf.sort_values("seq", kind="stable")
+    return pdf if pdf["seq"].is_unique else pdf.drop_duplicates("seq")
 
 
 def running_sum_state(key, pdfs, state):
@@ -197,12 +210,15 @@ def alert_state(delay: int = DEFAULT_DELAY_MS, initial: float = 0.0, monitor: bo
         pdf = _fresh_rows(pdfs, current[2])
         if pdf is None:
             return
-        watermark = state.getCurrentWatermarkMs()
-        new_state, alerts = _alert_rows(pdf, current, delay, watermark)
-        state.update(new_state)
-        if new_state[1] is not None:
-            state.setTimeoutTimestamp(new_state[1])
-        yield from _emit(key, alerts, pdf, monitor, freezing_below)
+        for at in range(0, len(pdf), SLICE_ROWS):
+            part = pdf.iloc[at:at + SLICE_ROWS]
+            # Silence can only follow the last reading.
+            watermark = state.getCurrentWatermarkMs() if at + SLICE_ROWS >= len(pdf) else None
+            current, alerts = _alert_rows(part, current, delay, watermark)
+            yield from _emit(key, alerts, part, monitor, freezing_below)
+        state.update(current)
+        if current[1] is not None:
+            state.setTimeoutTimestamp(current[1])
 
     return run
 

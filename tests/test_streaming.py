@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from sensorflow.operators import exports, ingest, rolling, watermarks, windows,
 from sensorflow.operators.alerts import alert_deadlines, rising_alerts
 from sensorflow.operators.sequence import plan_layout
 from sensorflow.streaming import jobs
+from sensorflow.streaming.keyed import alert_state
 from sensorflow.streaming.sinks import UpsertTable
 from sensorflow.sources.tables import TEXT_LINES_SCHEMA, TOPIC_SCHEMA
 from sensorflow.streaming.sources import (
@@ -146,6 +148,38 @@ def test_line_echo_stream_keeps_copies_and_skips_ticks(spark, scratch):
     assert got == exp
 
 
+class _NoState:
+    """A sensor's state before its first batch."""
+
+    exists = hasTimedOut = False
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def update(self, value):
+        self.value = value
+
+    def setTimeoutTimestamp(self, at):
+        self.timeout = at
+
+
+def test_a_busy_sensors_readings_are_monitored_a_slice_at_a_time():
+    n = 60_000
+    rows = pd.DataFrame({"seq": range(n), "id": "hot", "timestamp": 1, "temperature": [30.0, 40.0] * (n // 2),
+                         "arrival_ms": range(0, 6000 * n, 6000)})
+    chunks = [rows[at:at + 7000] for at in range(0, n, 7000)]
+    state = _NoState()
+    frames = list(alert_state(monitor=True)(("hot",), [*chunks[::-1], chunks[2]], state))
+    assert max(map(len, frames)) <= 30_000
+    out = pd.concat(frames)
+    assert out[out["channel"] == "main"]["seq"].tolist() == list(range(n))
+    assert out[out["channel"] == "side"]["seq"].tolist() == list(range(0, n, 2))
+    # Every rise is followed by silence for six seconds; the last one is still pending.
+    rises = [6000 * i + 5000 for i in range(n)]
+    assert out[out["channel"] == "alert"]["alert_ms"].tolist() == [rises[0], *rises[1:-1:2]]
+    assert state.value == (40.0, rises[-1], n - 1) and state.timeout == rises[-1]
+
+
 def test_alert_and_monitoring_streams_when_arrivals_step_back(spark, scratch):
     # Made-up readings: the second batch starts before the first one ended, and a fall there cancels an alert.
     landing = os.path.join(scratch, "landing")
