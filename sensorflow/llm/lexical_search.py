@@ -34,6 +34,11 @@ ship_by_value(treap.__name__)
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BARE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
+# A block has megabytes.  By default a file's writer first looks at its size after a hundred rows, and its reader
+# then takes them all at once.
+SMALL_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1",
+                "parquet.page.size.row.check.max": "1"}
+
 BLOCK = "terms binary, counts binary, top long, quarters array<binary>, drops array<binary>, ids array<long>"
 
 
@@ -68,7 +73,7 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if block.ids:
             yield block.packed()
 
-    return LexicalIndex(tables.keep(rows.mapInArrow(build, BLOCK), "blocks"), documents)
+    return LexicalIndex(tables.keep(rows.mapInArrow(build, BLOCK), "blocks", **SMALL_GROUPS), documents)
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +180,8 @@ def _searching(questions: Broadcast, k: int, kinds: list[pa.DataType]):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [_Best(k) for _ in questions.value]
         for batch in batches:
-            for block in batch.to_pylist():
+            for at in range(batch.num_rows):
+                block, = batch.slice(at, 1).to_pylist()
                 if not block["top"]:
                     continue
                 numbers = {term: row for row, term in enumerate(block["terms"].split(b" "))}

@@ -30,8 +30,8 @@ class WorkTables:
         self.spark = spark
         self.root = work_dir(spark, job)
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{self.root}/{name}")
+    def keep(self, df: DataFrame, name: str, **options: str) -> DataFrame:
+        df.write.options(**options).parquet(f"{self.root}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 
     def drop(self, name: str) -> None:

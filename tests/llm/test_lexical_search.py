@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from sensorflow.llm.lexical_search import index_documents, search_index
@@ -81,3 +82,18 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "doc_id long, text string")
     assert search_index(index_documents(docs), items.limit(0)).collect() == []
     assert [r.doc_id for r in search_index(index_documents(docs), items).collect()] == [1]
+
+
+def test_blocks_are_stored_in_small_groups(spark):
+    # Made-up words, nearly all different, so that the blocks are as large as the texts.
+    rng = random.Random(2)
+    docs = [(i, rng.randbytes(300_000).hex(" ", 8)) for i in range(40)]
+    index = index_documents(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), block_docs=2)
+    groups = []
+    for path in index.blocks.inputFiles():
+        file = pq.ParquetFile(path.removeprefix("file://")).metadata
+        groups += [file.row_group(i).total_byte_size for i in range(file.num_row_groups)]
+    assert sum(groups) > 20 << 20 and max(groups) < 16 << 20
+    word = docs[7][1].split()[5]
+    found = search_index(index, spark.createDataFrame([(1, word)], "item_id long, text string"))
+    assert [r["doc_id"] for r in found.collect()] == [7]
