@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 from sensorflow.sources.tables import FEED_SCHEMA
 
@@ -24,6 +27,14 @@ def readings_df(spark, rows):
         rows, "seq long, id string, timestamp long, temperature double, arrival_ms long")
 
 
+def method_sizes(df):
+    """Bytes of the largest generated method of each compiled part of the plan."""
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        df.explain("codegen")
+    return [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+
+
 def _order_key(row):
     return tuple((x is not None, x if x is not None else 0) for x in row)
 
